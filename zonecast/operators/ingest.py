@@ -21,7 +21,21 @@ from zonecast.operators import responses as R
 from zonecast.operators.tagging import tag_document
 from zonecast.sources.locations import location_lines
 
-LANDED_COLUMNS = ["object_key", "run_id", "line_id", "slot_epoch", "city", "latitude", "longitude", "first_dt", "body"]
+LANDED_COLUMNS = [
+    "object_key",
+    "run_id",
+    "line_id",
+    "list_name",
+    "line_no",
+    "slot_epoch",
+    "city",
+    "latitude",
+    "longitude",
+    "first_dt",
+    "body",
+]
+# Which landing of a key survives: later runs first, then the later line in list order.
+LANDING_ORDER = ("run_id", "list_name", "line_no")
 
 
 def run_slots(run_events: DataFrame) -> DataFrame:
@@ -35,13 +49,17 @@ def landings(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> Dat
     joined = ok.join(lines, "line_id").join(run_slots(run_events), "run_id")
     named = joined.where((F.col("city") != "") & F.col("slot_epoch").isNotNull())
     winners = named.groupBy("run_id", "slot_epoch", "city").agg(
-        F.max_by(F.struct("line_id", "latitude", "longitude", "body"), F.struct("list_name", "line_no")).alias("_w")
+        F.max_by(
+            F.struct("line_id", "list_name", "line_no", "latitude", "longitude", "body"), F.struct("list_name", "line_no")
+        ).alias("_w")
     )
     tags = {"city": F.col("city"), "latitude": F.col("_w.latitude"), "longitude": F.col("_w.longitude")}
     return winners.select(
         object_key("slot_epoch", "city").alias("object_key"),
         "run_id",
         F.col("_w.line_id").alias("line_id"),
+        F.col("_w.list_name").alias("list_name"),
+        F.col("_w.line_no").alias("line_no"),
         "slot_epoch",
         "city",
         F.col("_w.latitude").alias("latitude"),
@@ -65,6 +83,6 @@ def failed_requests(log: DataFrame, locations: DataFrame) -> DataFrame:
 
 def latest_landing(landed: DataFrame) -> DataFrame:
     """Per object key, the landing of the greatest run (later runs replace objects)."""
-    carried = [c for c in LANDED_COLUMNS if c != "object_key"]
-    picked = landed.groupBy("object_key").agg(F.max_by(F.struct(*carried), F.col("run_id")).alias("_l"))
+    carried = [c for c in LANDED_COLUMNS if c != "object_key" and c in landed.columns]
+    picked = landed.groupBy("object_key").agg(F.max_by(F.struct(*carried), F.struct(*LANDING_ORDER)).alias("_l"))
     return picked.select("object_key", *[F.col(f"_l.{c}").alias(c) for c in carried])
