@@ -98,8 +98,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a complete JSON object, false otherwise (never NULL)."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    """True when the text is a complete JSON object, false otherwise (never NULL).
+
+    ``json_object_keys`` parses the whole object (a truncated text fails);
+    the closing brace must also end the text, so trailing content fails.
+    """
+    t = _col(text)
+    return F.coalesce(F.json_object_keys(t).isNotNull() & t.rlike("\\}\\s*$"), F.lit(False))
 
 
 def parse_document(text: Column | str, schema: T.StructType = DOCUMENT) -> Column:

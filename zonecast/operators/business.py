@@ -48,3 +48,35 @@ def observations(rows: DataFrame) -> DataFrame:
 def rejected_keys(rows: DataFrame) -> DataFrame:
     """Business rows that cannot enter the history because a key is NULL."""
     return rows.where(F.col("city").isNull() | F.col("collect_timestamp").isNull())
+
+
+# DuckDB statement of the business rows (``rows``) and the observation
+# history (``obs``) over the current objects CTE, used by reference SQL in tests.
+HISTORY_CTE = r"""
+docs AS (
+  SELECT * FROM cur WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'),
+rows AS (
+  SELECT object_key, slot_ts, landed_at, version_id,
+    json_extract_string(body, '$.city') AS city,
+    json_extract_string(body, '$.latitude') AS latitude,
+    json_extract_string(body, '$.longitude') AS longitude,
+    json_extract_string(body, '$.list[0].weather[0].main') AS main_weather,
+    json_extract_string(body, '$.list[0].weather[0].description') AS main_weather_description,
+    TRY_CAST(json_extract_string(body, '$.list[0].main.temp') AS DOUBLE) AS temp,
+    TRY_CAST(json_extract_string(body, '$.list[0].main.feels_like') AS DOUBLE) AS feels_like,
+    TRY_CAST(json_extract_string(body, '$.list[0].main.pressure') AS BIGINT) AS pressure,
+    TRY_CAST(json_extract_string(body, '$.list[0].main.humidity') AS BIGINT) AS humidity,
+    TRY_CAST(json_extract_string(body, '$.list[0].main.temp_min') AS DOUBLE) AS temp_min,
+    TRY_CAST(json_extract_string(body, '$.list[0].main.temp_max') AS DOUBLE) AS temp_max,
+    TRY_CAST(json_extract_string(body, '$.list[0].wind.speed') AS DOUBLE) AS speed,
+    TRY_CAST(json_extract_string(body, '$.list[0].wind.deg') AS BIGINT) AS deg,
+    TRY_CAST(json_extract_string(body, '$.list[0].clouds.all') AS BIGINT) AS clouds,
+    TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT) AS collect_timestamp,
+    strftime(timezone('UTC', to_timestamp(TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT))), '%Y-%m-%d')
+      AS date_partition
+  FROM docs),
+obs AS (
+  SELECT * EXCLUDE (object_key, slot_ts, landed_at, version_id) FROM rows
+  WHERE city IS NOT NULL AND collect_timestamp IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, collect_timestamp ORDER BY slot_ts DESC, landed_at DESC, version_id DESC) = 1)
+"""

@@ -59,3 +59,26 @@ def current_objects(raw_objects: DataFrame) -> DataFrame:
         "object_key", "version_id", "landed_at", "body", raw_object_slot("object_key").alias("slot_ts")
     ).where(F.col("slot_ts").isNotNull())
     return latest_write(keyed, ["object_key", "slot_ts"], ["version_id", "landed_at", "body"])
+
+
+# DuckDB statement of the current raw objects, as a common table expression
+# named ``cur`` (object_key, version_id, landed_at, body, slot_ts), used by
+# reference SQL in tests.
+CURRENT_OBJECTS_CTE = r"""
+slotted AS (
+  SELECT object_key, version_id, timezone('UTC', landed_at) AS landed_at, body,
+         regexp_extract(object_key, '^raw/([^/]*)/([^/]*)/([^/]*)/([^/]+)\.json$', 1) AS d,
+         regexp_extract(object_key, '^raw/([^/]*)/([^/]*)/([^/]*)/([^/]+)\.json$', 2) AS h,
+         regexp_extract(object_key, '^raw/([^/]*)/([^/]*)/([^/]*)/([^/]+)\.json$', 3) AS m,
+         regexp_matches(object_key, '^raw/([^/]*)/([^/]*)/([^/]*)/([^/]+)\.json$') AS shaped
+  FROM raw_objects),
+timed AS (
+  SELECT object_key, version_id, landed_at, body,
+         CASE WHEN shaped AND regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(d, '0000')
+                   AND regexp_full_match(h, '[0-9]{1,2}') AND regexp_full_match(m, '[0-9]{1,2}')
+              THEN try_strptime(d || ' ' || h || ':' || m, '%Y-%m-%d %H:%M') END AS slot_ts
+  FROM slotted),
+cur AS (
+  SELECT object_key, version_id, landed_at, body, slot_ts FROM timed WHERE slot_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, version_id DESC) = 1)
+"""

@@ -158,3 +158,54 @@ def run_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     return per_run.join(_run_slots(spark, folder), "run_id", "left").select(
         "run_id", "slot_epoch", "requests", "succeeded", "cities", (F.col("succeeded") / F.col("requests")).alias("success_rate")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the queries above.
+_ATTEMPTS_CTE = """
+a AS (SELECT DISTINCT ON (attempt_id) *,
+        status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS ok
+      FROM fetch_attempts)
+"""
+
+OUTCOMES_PER_DAY_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """
+SELECT CAST(timezone('UTC', started_at) AS DATE) AS day,
+       CASE WHEN status IS NULL THEN transport_error WHEN ok THEN 'ok' WHEN status = 200 THEN 'not_json'
+            ELSE 'http_' || status::VARCHAR END AS outcome,
+       count(*) AS attempts
+FROM a GROUP BY ALL
+"""
+)
+
+ATTEMPTS_NEEDED_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """
+, r AS (SELECT run_id, line_id, count(DISTINCT attempt)::INT AS attempts, bool_or(coalesce(ok, false)) AS succeeded
+        FROM a GROUP BY run_id, line_id)
+SELECT attempts, succeeded, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY ALL
+"""
+)
+
+REQUEST_URLS_SQL = """
+WITH q AS (SELECT DISTINCT run_id, line_id FROM fetch_attempts)
+SELECT q.run_id, q.line_id,
+       'https://history.example.com/data/2.5/history/city?lat=' || l.latitude || '&lon=' || l.longitude
+         || '&type=hour&start=' || TRY_CAST(json_extract_string(r.payload, '$.date') AS BIGINT)::VARCHAR || '&cnt=1' AS url
+FROM q LEFT JOIN locations l USING (line_id) LEFT JOIN run_events r USING (run_id)
+"""
+
+ATTEMPT_OUTCOMES_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """
+SELECT attempt_id, run_id, line_id, attempt, status, transport_error,
+       coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS is_json,
+       CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
+            THEN TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT) END AS first_dt,
+       elapsed_ms >= 5000 AND status IS NULL AS timed_out
+FROM a
+"""
+)

@@ -75,3 +75,21 @@ def city_dimension(spark: SparkSession, folder: str) -> DataFrame:
         "last_collect",
         F.coalesce("observations", F.lit(0)).alias("observations"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for coordinate_validation.
+COORDINATE_REASONS_SQL = """
+WITH l AS (
+  SELECT line_id, latitude, longitude,
+         CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(latitude AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(longitude AS DOUBLE) END AS lon
+  FROM locations WHERE line_no > 0)
+SELECT line_id, lat AS lat_value, lon AS lon_value,
+       CASE WHEN latitude IS NULL OR longitude IS NULL OR latitude = '' OR longitude = '' THEN 'missing'
+            WHEN lat IS NULL OR lon IS NULL THEN 'not_decimal'
+            WHEN NOT (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) THEN 'out_of_range' END AS reason,
+       CASE WHEN latitude IS NULL OR longitude IS NULL OR latitude = '' OR longitude = '' THEN false
+            WHEN lat IS NULL OR lon IS NULL THEN false
+            WHEN NOT (lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) THEN false ELSE true END AS valid
+FROM l
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.documents import is_rainy
 from zonecast.functions.geo import parse_coordinate
-from zonecast.operators import business
+from zonecast.operators import business, versions
 from zonecast.plans.raw_zone import current
 
 HOUR = 3600
@@ -308,3 +308,55 @@ def city_coordinate_history(spark: SparkSession, folder: str) -> DataFrame:
 
     rows = backfill_rows(spark, folder).where(F.col("city").isNotNull())
     return coordinate_periods(rows.select("city", "slot_ts", "object_key", "latitude", "longitude"))
+
+
+# Reference SQL (DuckDB, tables registered as views) for queries above.
+_HISTORY = "WITH " + versions.CURRENT_OBJECTS_CTE + ", " + business.HISTORY_CTE
+
+DAILY_CITY_SUMMARY_SQL = (
+    _HISTORY
+    + """
+SELECT city, date_partition, count(*) AS observations, min(temp_min) AS min_temp, max(temp_max) AS max_temp,
+       avg(temp) AS avg_temp, avg(humidity) AS avg_humidity, max(speed) AS max_speed
+FROM obs GROUP BY city, date_partition
+"""
+)
+
+CONDITIONS_PER_DAY_SQL = (
+    _HISTORY
+    + """
+SELECT date_partition, main_weather, count(*) AS observations, count(DISTINCT city) AS cities
+FROM obs GROUP BY date_partition, main_weather
+"""
+)
+
+GAPS_BETWEEN_OBSERVATIONS_SQL = (
+    _HISTORY
+    + """
+, p AS (SELECT city, collect_timestamp AS a, lead(collect_timestamp) OVER (PARTITION BY city ORDER BY collect_timestamp) AS b
+        FROM obs)
+SELECT city, a + 3600 AS gap_start, b - 3600 AS gap_end, ((b - a) // 3600 - 1)::BIGINT AS missing_hours
+FROM p WHERE b - a > 3600
+"""
+)
+
+WIND_SECTORS_SQL = (
+    _HISTORY
+    + """
+SELECT city, floor(((deg + 11.25) % 360) / 22.5)::INT AS sector,
+       CASE WHEN speed < 2 THEN 0 WHEN speed < 5 THEN 1 WHEN speed < 10 THEN 2 ELSE 3 END AS speed_band,
+       count(*) AS observations
+FROM obs WHERE deg IS NOT NULL AND speed IS NOT NULL GROUP BY ALL
+"""
+)
+
+HOURLY_JUMPS_SQL = (
+    _HISTORY
+    + """
+SELECT o.city, o.collect_timestamp, p.temp AS prev_temp, o.temp, o.temp - p.temp AS delta
+FROM obs o JOIN obs p ON p.city = o.city AND p.collect_timestamp = o.collect_timestamp - 3600
+WHERE o.temp IS NOT NULL AND p.temp IS NOT NULL AND abs(o.temp - p.temp) >= 5.0
+"""
+)
+
+BUSINESS_HISTORY_SQL = _HISTORY + "SELECT * FROM obs"

@@ -8,7 +8,7 @@ shaped ``raw/<date>/<hour>/<minute>/<city>.json`` with a real slot time
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.documents import first_observation, is_json_object, parse_document
@@ -297,3 +297,138 @@ def json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("_t1") == F.to_json("_v2")).alias("same"),
         (~F.col("_text").rlike("[\\r\\n]")).alias("one_line"),
     )
+
+
+def asof_run_for_object(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute every current object to the latest run triggered at or before it landed."""
+    from zonecast.functions.slots import payload_epoch
+
+    cur = current(spark, folder).select("object_key", "slot_ts", "landed_at")
+    runs = tables.run_events(spark, folder).select(
+        "run_id", "triggered_at", payload_epoch("payload").alias("run_slot_epoch")
+    )
+    joined = asof_join(cur, runs, "landed_at", "triggered_at", ["run_id", "run_slot_epoch"], tie_order=["run_id"])
+    matches = F.when(F.col("run_id").isNotNull(), F.coalesce(F.col("run_slot_epoch") == F.unix_seconds("slot_ts"), F.lit(False)))
+    return joined.select("object_key", "slot_ts", "landed_at", "run_id", matches.alias("slot_matches"))
+
+
+def json_type(value: Column) -> Column:
+    """JSON type of a variant value: null, boolean, integer, decimal, string, array or object."""
+    t = F.schema_of_variant(value)
+    return (
+        F.when(t == "VOID", F.lit("null"))
+        .when(t == "BOOLEAN", F.lit("boolean"))
+        .when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
+        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
+        .when(t == "STRING", F.lit("string"))
+        .when(t.startswith("ARRAY"), F.lit("array"))
+        .when(t.startswith("OBJECT"), F.lit("object"))
+        .otherwise(F.lower(t))
+    )
+
+
+def _fields(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slot day: which top-level and first-observation fields documents carry, by JSON type."""
+    cur = current(spark, folder).where(is_json_object("body"))
+    docs = cur.select(
+        "object_key", F.to_date("slot_ts").alias("day"), F.try_parse_json("body").alias("v")
+    ).where(F.col("v").isNotNull())
+    top = docs.select("object_key", "day", F.explode(_fields(F.col("v"))).alias("path", "value"))
+    first = docs.select(
+        "object_key", "day", F.explode(_fields(F.try_variant_get("v", "$.list[0]", "variant"))).alias("field", "value")
+    )
+    nested = first.select(
+        "object_key",
+        "day",
+        "field",
+        "value",
+        F.when(F.col("field") != "weather", _fields(F.col("value"))).alias("sub"),
+    )
+    leaves = nested.where(F.col("sub").isNull()).select(
+        "object_key", "day", F.concat(F.lit("list."), "field").alias("path"), "value"
+    )
+    subleaves = nested.where(F.col("sub").isNotNull()).select(
+        "object_key", "day", "field", F.explode("sub").alias("subfield", "value")
+    ).select("object_key", "day", F.concat(F.lit("list."), "field", F.lit("."), "subfield").alias("path"), "value")
+    paths = top.unionByName(leaves).unionByName(subleaves)
+    typed = paths.select("object_key", "day", "path", json_type(F.col("value")).alias("json_type")).distinct()
+    return typed.groupBy("day", "path", "json_type").agg(F.count("*").alias("documents"))
+
+
+# Reference SQL (DuckDB, tables registered as views) stating what the
+# queries above return; tests compare each query with its statement.
+LAST_WRITE_PER_KEY_SQL = """
+SELECT object_key,
+       arg_max(version_id, landed_at::VARCHAR || lpad(version_id::VARCHAR, 20, '0')) AS version_id,
+       timezone('UTC', max(landed_at)) AS landed_at,
+       count(DISTINCT version_id) AS writes
+FROM raw_objects GROUP BY object_key
+"""
+
+KEYS_UNDER_PREFIX_SQL = "SELECT DISTINCT object_key FROM raw_objects WHERE starts_with(object_key, 'raw/')"
+
+OBJECT_LISTING_SQL = """
+SELECT object_key, timezone('UTC', landed_at) AS last_modified, strlen(body)::BIGINT AS size_bytes
+FROM raw_objects
+QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY landed_at DESC, version_id DESC) = 1
+"""
+
+SLOT_KEY_PARTS_SQL = """
+WITH k AS (SELECT DISTINCT object_key, string_split(object_key, '/') AS p FROM raw_objects
+           WHERE starts_with(object_key, 'raw/'))
+SELECT object_key, p[2] AS date, p[3] AS hour, p[4] AS minute,
+       CASE WHEN regexp_full_match(p[2], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(p[2], '0000')
+                 AND regexp_full_match(p[3], '[0-9]{1,2}') AND regexp_full_match(p[4], '[0-9]{1,2}')
+            THEN try_strptime(p[2] || ' ' || p[3] || ':' || p[4], '%Y-%m-%d %H:%M') END AS slot_ts
+FROM k
+"""
+
+REPEATED_KEYS_SQL = """
+SELECT object_key, count(*) AS row_count, count(DISTINCT version_id) AS versions,
+       count(DISTINCT body) AS distinct_bodies,
+       timezone('UTC', min(landed_at)) AS first_landed, timezone('UTC', max(landed_at)) AS last_landed
+FROM raw_objects GROUP BY object_key HAVING count(*) > 1
+"""
+
+ROWS_PER_SLOT_IN_RANGE_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+SELECT slot_ts, count(*) AS row_count, count(*) BETWEEN 1 AND 7000 AS success FROM cur GROUP BY slot_ts
+"""
+)
+
+ROWS_PER_SLOT_COMPLETE_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+SELECT slot_ts, count(*) AS row_count, count(*) = 27 AS success FROM cur GROUP BY slot_ts
+"""
+)
+
+SLOT_INVENTORY_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+, writes AS (SELECT slot_ts, count(DISTINCT version_id) AS writes FROM timed WHERE slot_ts IS NOT NULL GROUP BY slot_ts)
+SELECT c.slot_ts, count(*) AS objects, any_value(w.writes) AS writes, min(landed_at) AS first_landed,
+       max(landed_at) AS last_landed, sum(strlen(body))::BIGINT AS total_bytes
+FROM cur c JOIN writes w USING (slot_ts) GROUP BY c.slot_ts
+"""
+)
+
+FIRST_OBSERVATION_DATE_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+SELECT object_key,
+       CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'
+            THEN strftime(timezone('UTC', to_timestamp(TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT))),
+                          '%Y-%m-%d') END AS date_partition
+FROM cur
+"""
+)

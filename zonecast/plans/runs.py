@@ -69,3 +69,38 @@ def run_slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.collect_set("run_kind")).alias("kinds"),
     )
     return grouped.where(F.col("runs") >= 2)
+
+
+# Reference SQL (DuckDB, tables registered as views) for the queries above.
+RUN_SLOT_CHECK_SQL = """
+WITH r AS (SELECT run_id, triggered_at, TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS e FROM run_events)
+SELECT run_id, e AS slot_epoch,
+       strftime(timezone('UTC', to_timestamp(e)), '%Y-%m-%d') AS slot_date,
+       strftime(timezone('UTC', to_timestamp(e)), '%H') AS slot_hour,
+       strftime(timezone('UTC', to_timestamp(e)), '%M') AS slot_minute,
+       epoch(date_trunc('hour', timezone('UTC', triggered_at) - INTERVAL 60 MINUTE))::BIGINT AS expected_epoch,
+       e = epoch(date_trunc('hour', timezone('UTC', triggered_at) - INTERVAL 60 MINUTE))::BIGINT AS matches
+FROM r
+"""
+
+SLOT_GLOBS_SQL = """
+WITH r AS (SELECT run_id, TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS e FROM run_events),
+p AS (SELECT run_id, strftime(timezone('UTC', to_timestamp(e)), '%Y-%m-%d') AS d,
+             strftime(timezone('UTC', to_timestamp(e)), '%H') AS h, strftime(timezone('UTC', to_timestamp(e)), '%M') AS m FROM r)
+SELECT run_id, d AS slot_date, h AS slot_hour, m AS slot_minute, 'raw/' || d || '/' || h || '/' || m || '/*.json' AS slot_glob
+FROM p
+"""
+
+UNCOLLECTED_HOURS_SQL = """
+WITH s AS (SELECT DISTINCT TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS e FROM run_events),
+b AS (SELECT (ceil(min(e) / 3600) * 3600)::BIGINT AS lo, (floor(max(e) / 3600) * 3600)::BIGINT AS hi FROM s WHERE e IS NOT NULL),
+h AS (SELECT unnest(range(lo, hi + 1, 3600)) AS slot_epoch FROM b)
+SELECT slot_epoch, timezone('UTC', to_timestamp(slot_epoch)) AS slot_ts FROM h
+WHERE slot_epoch NOT IN (SELECT e FROM s WHERE e IS NOT NULL)
+"""
+
+SHARED_SLOTS_SQL = """
+WITH r AS (SELECT run_id, run_kind, TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS e FROM run_events)
+SELECT e AS slot_epoch, count(*) AS runs, list_sort(list(run_id)) AS run_ids, list_sort(list(DISTINCT run_kind)) AS kinds
+FROM r WHERE e IS NOT NULL GROUP BY e HAVING count(*) >= 2
+"""
