@@ -30,8 +30,9 @@ log = logging.getLogger(__name__)
 
 HISTORY_KEY = ["city", "collect_timestamp"]
 VERSION_COLUMNS = ["slot_ts", "landed_at", "version_id"]
+_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType()}
 HISTORY_SCHEMA = T.StructType(
-    [T.StructField(name, T._parse_datatype_string(kind)) for name, kind in BUSINESS_COLUMNS if name != "date_partition"]
+    [T.StructField(name, _TYPES[kind]) for name, kind in BUSINESS_COLUMNS if name != "date_partition"]
     + [
         T.StructField("slot_ts", T.TimestampType()),
         T.StructField("landed_at", T.TimestampType()),
