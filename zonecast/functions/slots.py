@@ -110,3 +110,19 @@ def slot_glob(epoch: Column | str) -> Column:
 def epoch_to_date(epoch: Column | str) -> Column:
     """UTC ``yyyy-MM-dd`` of epoch seconds."""
     return F.from_unixtime(_col(epoch), "yyyy-MM-dd")
+
+
+def request_url(base: str, latitude: Column | str, longitude: Column | str, epoch: Column | str) -> Column:
+    """History request for one hour of one place: ``base?lat=..&lon=..&type=hour&start=..&cnt=1``.
+
+    No credential is part of the URL; the transport adds it when sending.
+    """
+    return F.concat(
+        F.lit(base + "?lat="),
+        _col(latitude),
+        F.lit("&lon="),
+        _col(longitude),
+        F.lit("&type=hour&start="),
+        _col(epoch).cast("string"),
+        F.lit("&cnt=1"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.documents import first_dt, observation_columns, first_observation, parse_document
-from zonecast.functions.slots import payload_epoch
+from zonecast.functions.slots import payload_epoch, request_url
 from zonecast.operators import responses as R
 from zonecast.operators.tagging import top_level_fields
 from zonecast.sources import tables
@@ -130,15 +130,7 @@ def request_urls(spark: SparkSession, folder: str, base: str = DEFAULT_HISTORY_E
     requests = _log(spark, folder).select("run_id", "line_id").distinct()
     lines = tables.locations(spark, folder).select("line_id", "latitude", "longitude")
     joined = requests.join(lines, "line_id", "left").join(_run_slots(spark, folder), "run_id", "left")
-    url = F.concat(
-        F.lit(base + "?lat="),
-        F.col("latitude"),
-        F.lit("&lon="),
-        F.col("longitude"),
-        F.lit("&type=hour&start="),
-        F.col("slot_epoch").cast("string"),
-        F.lit("&cnt=1"),
-    )
+    url = request_url(base, "latitude", "longitude", "slot_epoch")
     return joined.select("run_id", "line_id", url.alias("url"))
 
 
