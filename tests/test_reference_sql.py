@@ -35,6 +35,17 @@ CASES = {
     "wind_rose": (observations.wind_rose, observations.WIND_SECTORS_SQL),
     "temperature_jumps": (observations.temperature_jumps, observations.HOURLY_JUMPS_SQL),
     "history": (observations.history, observations.BUSINESS_HISTORY_SQL),
+    "stale_cities": (observations.stale_cities, observations.STALE_CITIES_SQL),
+    "temperature_anomalies": (observations.temperature_anomalies, observations.TEMPERATURE_ANOMALIES_SQL),
+    "hottest_per_day_top10": (observations.hottest_per_day_top10, observations.HOTTEST_PER_DAY_SQL),
+    "rolling_24h_temperature": (observations.rolling_24h_temperature, observations.TRAILING_DAY_MEAN_SQL),
+    "weather_transitions": (observations.weather_transitions, observations.CONDITION_TRANSITIONS_SQL),
+    "rain_spells": (observations.rain_spells, observations.RAIN_SPELLS_SQL),
+    "grid_cell_summary": (observations.grid_cell_summary, observations.GRID_CELLS_SQL),
+    "observation_dedup": (observations.observation_dedup, observations.REPEATED_OBSERVATIONS_SQL),
+    "city_weather_correlations": (observations.city_weather_correlations, observations.HUMIDITY_CORRELATIONS_SQL),
+    "fetch_with_retry": (fetch_log.fetch_with_retry, fetch_log.RETRY_SEQUENCES_SQL),
+    "lookup_join": (fetch_log.lookup_join, fetch_log.LOOKUP_PAIRS_SQL),
 }
 
 

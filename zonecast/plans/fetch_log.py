@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.documents import first_dt, observation_columns, first_observation, parse_document
 from zonecast.functions.slots import payload_epoch, request_url
 from zonecast.operators import responses as R
+from zonecast.operators.pairs import every_pair
 from zonecast.operators.tagging import top_level_fields
 from zonecast.sources import tables
 from zonecast.sources.locations import location_lines
@@ -110,14 +111,14 @@ def tag_documents(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every location line paired with every pending run, with the response found, if any.
 
-    The result is the product of lines and pending runs by definition.  The
-    pending runs (one per hour of not-yet-landed collection) are broadcast;
-    the responses are joined on the request key.
+    The result is the product of lines and pending runs by definition; it is
+    spread over the shuffle partitions by ``every_pair``, and the responses
+    are joined on the request key.
     """
     log = _log(spark, folder)
     runs = log.select("run_id").distinct().join(_run_slots(spark, folder), "run_id", "left")
     lines = location_lines(tables.locations(spark, folder)).select("line_id")
-    pairs = lines.crossJoin(F.broadcast(runs))
+    pairs = every_pair(lines, runs)
     ok = R.successful_responses(log).select("run_id", "line_id", first_dt("body").alias("first_dt"), F.lit(True).alias("_f"))
     joined = pairs.join(ok, ["run_id", "line_id"], "left")
     return joined.select(
@@ -201,3 +202,39 @@ SELECT attempt_id, run_id, line_id, attempt, status, transport_error,
 FROM a
 """
 )
+
+RETRY_SEQUENCES_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """
+, o AS (SELECT run_id, line_id, status, transport_error, coalesce(ok, false) AS ok,
+               lead(epoch_ms(started_at)) OVER w - (epoch_ms(started_at) + elapsed_ms) AS gap,
+               row_number() OVER (PARTITION BY run_id, line_id ORDER BY attempt DESC, attempt_id DESC) AS rn
+        FROM a WINDOW w AS (PARTITION BY run_id, line_id ORDER BY attempt, attempt_id)),
+g AS (SELECT run_id, line_id, count(*)::INT AS attempts, bool_or(ok) AS succeeded,
+             max(status) FILTER (WHERE rn = 1)::INT AS final_status,
+             max(CASE WHEN transport_error IS NOT NULL THEN transport_error
+                      WHEN status <> 200 THEN 'http ' || status::VARCHAR ELSE 'not json' END) FILTER (WHERE rn = 1) AS last,
+             coalesce(sum(gap), 0)::BIGINT AS waited_ms
+      FROM o GROUP BY run_id, line_id)
+SELECT run_id, line_id, attempts, succeeded, final_status, CASE WHEN succeeded THEN NULL ELSE last END AS last_error, waited_ms
+FROM g
+"""
+)
+
+LOOKUP_PAIRS_SQL = (
+    "WITH "
+    + _ATTEMPTS_CTE
+    + """
+, found AS (SELECT run_id, line_id,
+                   arg_min(TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT), (attempt, attempt_id)) AS first_dt
+            FROM a WHERE ok GROUP BY run_id, line_id),
+runs AS (SELECT DISTINCT run_id FROM fetch_attempts),
+lines AS (SELECT line_id FROM locations WHERE line_no > 0),
+slots AS (SELECT run_id, TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS slot_epoch FROM run_events)
+SELECT r.run_id, l.line_id, s.slot_epoch, f.run_id IS NOT NULL AS found, f.first_dt
+FROM runs r CROSS JOIN lines l
+LEFT JOIN slots s ON s.run_id = r.run_id
+LEFT JOIN found f ON f.run_id = r.run_id AND f.line_id = l.line_id
+"""
+)

@@ -360,3 +360,107 @@ WHERE o.temp IS NOT NULL AND p.temp IS NOT NULL AND abs(o.temp - p.temp) >= 5.0
 )
 
 BUSINESS_HISTORY_SQL = _HISTORY + "SELECT * FROM obs"
+
+STALE_CITIES_SQL = (
+    _HISTORY
+    + """
+, last AS (SELECT city, max(collect_timestamp) AS last_collect FROM obs GROUP BY city),
+m AS (SELECT max(collect_timestamp) AS newest FROM obs)
+SELECT city, last_collect, ((newest - last_collect) // 3600)::BIGINT AS hours_behind
+FROM last, m WHERE newest - last_collect > 86400
+"""
+)
+
+TEMPERATURE_ANOMALIES_SQL = (
+    _HISTORY
+    + """
+, s AS (SELECT city, avg(temp) AS mu, stddev_pop(temp) AS sd FROM obs WHERE temp IS NOT NULL GROUP BY city)
+SELECT o.city, o.collect_timestamp, o.temp, (o.temp - s.mu) / s.sd AS z
+FROM obs o JOIN s USING (city)
+WHERE o.temp IS NOT NULL AND s.sd > 0 AND abs(o.temp - s.mu) >= 3 * s.sd
+"""
+)
+
+HOTTEST_PER_DAY_SQL = (
+    _HISTORY
+    + """
+, r AS (SELECT date_partition, city, collect_timestamp, temp,
+               row_number() OVER (PARTITION BY date_partition ORDER BY temp DESC, city, collect_timestamp) AS rank
+        FROM obs WHERE temp IS NOT NULL)
+SELECT date_partition, rank::INT AS rank, city, collect_timestamp, temp FROM r WHERE rank <= 10
+"""
+)
+
+TRAILING_DAY_MEAN_SQL = (
+    _HISTORY
+    + """
+SELECT city, collect_timestamp, temp, count(temp) OVER w AS samples, avg(temp) OVER w AS avg_temp_24h
+FROM obs
+WINDOW w AS (PARTITION BY city ORDER BY collect_timestamp RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW)
+"""
+)
+
+CONDITION_TRANSITIONS_SQL = (
+    _HISTORY
+    + """
+, p AS (SELECT main_weather AS from_main,
+               lead(main_weather) OVER (PARTITION BY city ORDER BY collect_timestamp) AS to_main FROM obs)
+SELECT from_main, to_main, count(*) AS transitions FROM p
+WHERE from_main IS NOT NULL AND to_main IS NOT NULL GROUP BY from_main, to_main
+"""
+)
+
+RAIN_SPELLS_SQL = (
+    _HISTORY
+    + """
+, f AS (SELECT city, collect_timestamp AS t,
+               coalesce(main_weather IN ('Rain', 'Drizzle', 'Thunderstorm'), false) AS rainy FROM obs),
+s AS (SELECT city, t, rainy,
+             rainy AND NOT coalesce(lag(rainy) OVER w AND t - lag(t) OVER w = 3600, false) AS starts
+      FROM f WINDOW w AS (PARTITION BY city ORDER BY t)),
+n AS (SELECT city, t, rainy, sum(starts::INT) OVER (PARTITION BY city ORDER BY t) AS spell_no FROM s)
+SELECT city, min(t) AS spell_start, max(t) AS spell_end, count(*) AS hours
+FROM n WHERE rainy GROUP BY city, spell_no
+"""
+)
+
+GRID_CELLS_SQL = (
+    _HISTORY
+    + """
+, c AS (SELECT *,
+          CASE WHEN regexp_full_match(latitude, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(latitude AS DOUBLE) END AS lat,
+          CASE WHEN regexp_full_match(longitude, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN TRY_CAST(longitude AS DOUBLE) END AS lon
+        FROM obs)
+SELECT date_partition, floor(lat)::INT AS lat_cell, floor(lon)::INT AS lon_cell,
+       count(DISTINCT city) AS cities, count(*) AS observations, avg(temp) AS avg_temp
+FROM c WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180
+GROUP BY ALL
+"""
+)
+
+REPEATED_OBSERVATIONS_SQL = (
+    _HISTORY
+    + """
+SELECT city, collect_timestamp, count(*) AS copies, count(DISTINCT temp) AS distinct_temps,
+       arg_max(object_key, (slot_ts, landed_at, version_id)) AS latest_key
+FROM rows WHERE city IS NOT NULL AND collect_timestamp IS NOT NULL
+GROUP BY city, collect_timestamp HAVING count(*) >= 2
+"""
+)
+
+HUMIDITY_CORRELATIONS_SQL = (
+    _HISTORY
+    + """
+, s AS (SELECT city,
+          count(*) FILTER (WHERE humidity IS NOT NULL AND temp IS NOT NULL) AS n_temp,
+          corr(humidity, temp) AS c_t, var_pop(humidity) FILTER (WHERE temp IS NOT NULL) AS vh_t,
+          var_pop(temp) FILTER (WHERE humidity IS NOT NULL) AS vt,
+          count(*) FILTER (WHERE humidity IS NOT NULL AND clouds IS NOT NULL) AS n_clouds,
+          corr(humidity, clouds) AS c_c, var_pop(humidity) FILTER (WHERE clouds IS NOT NULL) AS vh_c,
+          var_pop(clouds) FILTER (WHERE humidity IS NOT NULL) AS vc
+        FROM obs GROUP BY city)
+SELECT city, n_temp, CASE WHEN n_temp >= 3 AND vh_t > 0 AND vt > 0 THEN c_t END AS corr_humidity_temp,
+       n_clouds, CASE WHEN n_clouds >= 3 AND vh_c > 0 AND vc > 0 THEN c_c END AS corr_humidity_clouds
+FROM s
+"""
+)
