@@ -20,6 +20,8 @@ CASES = {
     "check_completeness": (raw_zone.check_completeness, raw_zone.ROWS_PER_SLOT_COMPLETE_SQL),
     "slot_inventory": (raw_zone.slot_inventory, raw_zone.SLOT_INVENTORY_SQL),
     "date_partition": (raw_zone.date_partition, raw_zone.FIRST_OBSERVATION_DATE_SQL),
+    "late_landings": (raw_zone.late_landings, raw_zone.LATE_OBJECTS_SQL),
+    "asof_run_for_object": (raw_zone.asof_run_for_object, raw_zone.RUN_PER_OBJECT_SQL),
     "run_slots": (runs.run_slots, runs.RUN_SLOT_CHECK_SQL),
     "slot_keys": (runs.slot_keys, runs.SLOT_GLOBS_SQL),
     "run_gaps": (runs.run_gaps, runs.UNCOLLECTED_HOURS_SQL),

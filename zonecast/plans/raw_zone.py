@@ -432,3 +432,29 @@ SELECT object_key,
 FROM cur
 """
 )
+
+LATE_OBJECTS_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+, f AS (SELECT slot_ts, min(landed_at) AS first_landed FROM cur GROUP BY slot_ts)
+SELECT c.object_key, c.slot_ts, c.landed_at, max(f.slot_ts) AS newer_slot_ts,
+       (epoch_ms(c.landed_at) // 1000 - epoch_ms(c.slot_ts) // 1000)::BIGINT AS delay_seconds
+FROM cur c JOIN f ON f.slot_ts > c.slot_ts AND f.first_landed < c.landed_at
+GROUP BY c.object_key, c.slot_ts, c.landed_at
+"""
+)
+
+RUN_PER_OBJECT_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+, r AS (SELECT run_id, timezone('UTC', triggered_at) AS trig,
+               TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS e FROM run_events),
+p AS (SELECT c.object_key, arg_max(r.run_id, (r.trig, r.run_id)) AS run_id
+      FROM cur c JOIN r ON r.trig <= c.landed_at GROUP BY c.object_key)
+SELECT c.object_key, c.slot_ts, c.landed_at, p.run_id,
+       CASE WHEN p.run_id IS NOT NULL THEN coalesce(r.e = epoch(c.slot_ts)::BIGINT, false) END AS slot_matches
+FROM cur c LEFT JOIN p USING (object_key) LEFT JOIN r ON r.run_id = p.run_id
+"""
+)
