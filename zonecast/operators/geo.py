@@ -97,7 +97,7 @@ def _safe_chord(h: float) -> Column:
 def nearest_neighbors(cities: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` nearest other cities of each city: (city, rank, neighbor, distance_km).
 
-    Ties in distance go to the smaller neighbour name.  ``cities`` has
+    Ties in distance (equal to 1e-9 km) go to the smaller neighbour name.  ``cities`` has
     city, lat, lon with valid coordinates.
     """
     points = with_vectors(cities)
@@ -112,7 +112,8 @@ def nearest_neighbors(cities: DataFrame, k: int = 3) -> DataFrame:
             haversine_km(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon")).alias("distance_km"),
             _safe_chord(h).alias("safe"),
         )
-        w = Window.partitionBy("city").orderBy("distance_km", "neighbor")
+        # Distances equal to within a micrometre are ties, broken by name.
+        w = Window.partitionBy("city").orderBy(F.round("distance_km", 9), "neighbor")
         ranked = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).checkpoint()
         if last:
             settled.append(ranked.select("city", "rank", "neighbor", "distance_km"))
