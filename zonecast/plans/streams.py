@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.operators import versions
 from zonecast.session import work_dir
 from zonecast.sources import tables
 from zonecast.streaming import ingest as stream_ingest
@@ -101,3 +102,42 @@ def incremental_refresh(spark: SparkSession, folder: str, lo: int = 1, hi: int =
         spark, raw, "landed_at", root, lambda s: refresh.refresh_stream(spark, s, f"{root}/zone", f"{root}/checkpoint", lo, hi, n)
     )
     return refresh.published_business(spark, f"{root}/zone")
+
+
+# Reference SQL (DuckDB, tables registered as views): the final output of
+# each streaming query once every row has been processed.
+DISTINCT_VERSIONS_SQL = """
+SELECT DISTINCT ON (version_id) version_id, object_key, timezone('UTC', landed_at) AS landed_at FROM raw_objects
+"""
+
+SLOT_COUNTS_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+SELECT slot_ts, count(DISTINCT version_id) AS writes, count(DISTINCT object_key) AS objects
+FROM timed WHERE slot_ts IS NOT NULL GROUP BY slot_ts
+"""
+)
+
+NEWEST_PER_CITY_SQL = """
+WITH v AS (SELECT object_key, landed_at, version_id, CASE WHEN json_valid(body) THEN body END AS b FROM raw_objects),
+d AS (
+  SELECT object_key, landed_at, version_id,
+         json_extract_string(b, '$.city') AS city,
+         TRY_CAST(json_extract_string(b, '$.list[0].dt') AS BIGINT) AS collect_timestamp,
+         TRY_CAST(json_extract_string(b, '$.list[0].main.temp') AS DOUBLE) AS temp,
+         json_extract_string(b, '$.list[0].weather[0].main') AS main_weather
+  FROM v WHERE json_type(b) = 'OBJECT')
+SELECT city, collect_timestamp, temp, main_weather, object_key FROM d
+WHERE city IS NOT NULL AND collect_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY collect_timestamp DESC, landed_at DESC, version_id DESC) = 1
+"""
+
+HOURLY_FAILURES_SQL = """
+WITH a AS (SELECT DISTINCT ON (attempt_id) started_at,
+             coalesce(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS ok
+           FROM fetch_attempts)
+SELECT date_trunc('hour', timezone('UTC', started_at)) AS window_start, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT ok) AS failures
+FROM a GROUP BY 1
+"""
