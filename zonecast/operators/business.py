@@ -31,6 +31,30 @@ def business_rows(current: DataFrame) -> DataFrame:
     )
 
 
+def current_business_rows(raw_objects: DataFrame) -> DataFrame:
+    """``business_rows`` of the current objects, parsed before the shuffle.
+
+    Every write is flattened where it is read and only the narrow business
+    columns travel through the last-write-per-key shuffle, not the JSON
+    text: the bodies are most of the raw zone's bytes, so this shuffle moves
+    a small fraction of them.  The result equals
+    ``business_rows(versions.current_objects(raw_objects))``.
+    """
+    from zonecast.functions.slots import raw_object_slot
+    from zonecast.operators.versions import latest_write
+
+    keyed = raw_objects.select(
+        "object_key",
+        "version_id",
+        "landed_at",
+        raw_object_slot("object_key").alias("slot_ts"),
+        is_json_object("body").alias("_is_object"),
+        F.struct(*business_columns(parse_document("body"))).alias("_row"),
+    ).where(F.col("slot_ts").isNotNull())
+    current = latest_write(keyed, ["object_key", "slot_ts"], ["version_id", "landed_at", "_is_object", "_row"])
+    return current.where("_is_object").select(*OBJECT_IDENTITY, "_row.*")
+
+
 def quarantined(current: DataFrame) -> DataFrame:
     """Current objects whose body is not a JSON object."""
     return current.where(~is_json_object("body")).select("object_key", "landed_at")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.documents import is_rainy
 from zonecast.functions.geo import parse_coordinate
 from zonecast.operators import business, versions
-from zonecast.plans.raw_zone import current
+from zonecast.sources import tables
 
 HOUR = 3600
 DAY = 86400
@@ -32,8 +32,12 @@ PERCENTILE_ACCURACY = 10_000
 
 
 def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Business rows of every current object whose body is a JSON object."""
-    return business.business_rows(current(spark, folder))
+    """Business rows of every current object whose body is a JSON object.
+
+    Bodies are flattened before the last-write shuffle, so only the business
+    columns are shuffled (``business.current_business_rows``).
+    """
+    return business.current_business_rows(tables.raw_objects(spark, folder))
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
