@@ -15,7 +15,7 @@ of the key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.slots import raw_object_slot
@@ -47,18 +47,28 @@ def current_versions(raw_objects: DataFrame) -> DataFrame:
     return latest_write(raw_objects, ["object_key"], ["version_id", "landed_at", "body"])
 
 
-def current_objects(raw_objects: DataFrame) -> DataFrame:
+def current_objects(raw_objects: DataFrame, columns: dict[str, Column] | None = None) -> DataFrame:
     """Current raw objects with their slot time.
 
     Only keys of the layout ``raw/<date>/<hour>/<minute>/<city>.json`` with a
     non-empty city and a real slot time are objects; other keys (other
     zones, staging files, notes, malformed folders) are skipped before the
     shuffle.
+
+    By default each object carries its ``body``.  A query that needs only
+    some values of the body passes them as ``columns`` (name -> expression
+    over the raw row); they are computed where the rows are read and carried
+    through the shuffle instead of the body, which is most of the bytes.
     """
+    carried = {"body": F.col("body")} if columns is None else columns
     keyed = raw_objects.select(
-        "object_key", "version_id", "landed_at", "body", raw_object_slot("object_key").alias("slot_ts")
+        "object_key",
+        "version_id",
+        "landed_at",
+        raw_object_slot("object_key").alias("slot_ts"),
+        *[value.alias(name) for name, value in carried.items()],
     ).where(F.col("slot_ts").isNotNull())
-    return latest_write(keyed, ["object_key", "slot_ts"], ["version_id", "landed_at", "body"])
+    return latest_write(keyed, ["object_key", "slot_ts"], ["version_id", "landed_at", *carried])
 
 
 # DuckDB statement of the current raw objects, as a common table expression

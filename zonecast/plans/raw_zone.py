@@ -19,8 +19,9 @@ from zonecast.operators.quality import check_report_row
 from zonecast.sources import tables
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.current_objects(tables.raw_objects(spark, folder))
+def current(spark: SparkSession, folder: str, columns: dict[str, Column] | None = None) -> DataFrame:
+    """Current raw objects; with ``columns``, those values instead of the body."""
+    return versions.current_objects(tables.raw_objects(spark, folder), columns)
 
 
 def keep_last(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +93,14 @@ def check_date_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """No current object may lack a top-level city (bodies that are not objects count as NULL)."""
-    cur = current(spark, folder)
-    city = parse_document("body").getField("city")
-    return cur.agg(F.count_if(city.isNull()).alias("observed")).select(
+    cur = current(spark, folder, {"city": parse_document("body").getField("city")})
+    return cur.agg(F.count_if(F.col("city").isNull()).alias("observed")).select(
         *check_report_row("not_null", "city", F.col("observed") == 0)
     )
 
 
 def _objects_per_slot(spark: SparkSession, folder: str) -> DataFrame:
-    return current(spark, folder).groupBy("slot_ts").agg(F.count("*").alias("row_count"))
+    return current(spark, folder, {}).groupBy("slot_ts").agg(F.count("*").alias("row_count"))
 
 
 def check_row_count(spark: SparkSession, folder: str, lo: int = 1, hi: int = 7000) -> DataFrame:
@@ -151,9 +151,9 @@ def slot_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Each current object's partition date, from its first observation's time."""
-    cur = current(spark, folder)
     dt = first_observation(parse_document("body")).getField("dt")
-    return cur.select("object_key", F.from_unixtime(dt, "yyyy-MM-dd").alias("date_partition"))
+    cur = current(spark, folder, {"date_partition": F.from_unixtime(dt, "yyyy-MM-dd")})
+    return cur.select("object_key", "date_partition")
 
 
 def first_observation_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,13 +195,11 @@ def scan_raw_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_slot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Current objects of the newest slot only."""
-    cur = current(spark, folder)
+    doc = parse_document("body")
+    cur = current(spark, folder, {"city": doc.getField("city"), "first_dt": first_observation(doc).getField("dt")})
     newest = cur.agg(F.max("slot_ts").alias("newest"))
     picked = cur.join(F.broadcast(newest), cur["slot_ts"] == newest["newest"])
-    doc = parse_document("body")
-    return picked.select(
-        "object_key", doc.getField("city").alias("city"), first_observation(doc).getField("dt").alias("first_dt")
-    )
+    return picked.select("object_key", "city", "first_dt")
 
 
 def all_list_elements(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +247,7 @@ def late_landings(spark: SparkSession, folder: str) -> DataFrame:
     when that slot is newer than s.  The per-slot table is bounded by the
     number of slots, so its running maximum is one small ordered window.
     """
-    cur = current(spark, folder)
+    cur = current(spark, folder, {})
     slots = cur.groupBy("slot_ts").agg(F.min("landed_at").alias("first_landed"))
     running = slots.select(
         "first_landed",
@@ -303,7 +301,7 @@ def asof_run_for_object(spark: SparkSession, folder: str) -> DataFrame:
     """Attribute every current object to the latest run triggered at or before it landed."""
     from zonecast.functions.slots import payload_epoch
 
-    cur = current(spark, folder).select("object_key", "slot_ts", "landed_at")
+    cur = current(spark, folder, {}).select("object_key", "slot_ts", "landed_at")
     runs = tables.run_events(spark, folder).select(
         "run_id", "triggered_at", payload_epoch("payload").alias("run_slot_epoch")
     )
