@@ -67,3 +67,16 @@ def test_incremental_refresh_publishes_greatest_passing_slot(spark, sf001):
     report = Q.validate(_slot_rows(spark, sf001, max(passing)), Q.business_checks(n)).collect()
     assert all(r.success for r in report)
     assert rows_of(got) == rows_of(expected)
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_backfill_flattened_before_shuffle_equals_flattening_current_objects(spark, data_root, folder_name):
+    from zonecast.operators import business
+
+    folder = f"{data_root}/{folder_name}"
+    whole = business.business_rows(raw_zone.current(spark, folder)).select("object_key", "slot_ts", *BUSINESS_NAMES)
+    published = zones.backfill_business(spark, folder)
+    assert rows_of(published.collect()) == rows_of(whole.collect())
+    assert rows_of(zones.backfill_rows(spark, folder).select("object_key", "slot_ts", *BUSINESS_NAMES).collect()) == rows_of(
+        whole.collect()
+    )

@@ -22,6 +22,13 @@ CASES = {
     "date_partition": (raw_zone.date_partition, raw_zone.FIRST_OBSERVATION_DATE_SQL),
     "late_landings": (raw_zone.late_landings, raw_zone.LATE_OBJECTS_SQL),
     "asof_run_for_object": (raw_zone.asof_run_for_object, raw_zone.RUN_PER_OBJECT_SQL),
+    "latest_slot": (raw_zone.latest_slot, raw_zone.NEWEST_SLOT_SQL),
+    "check_date_format": (raw_zone.check_date_format, raw_zone.DATE_FOLDER_FORMAT_SQL),
+    "check_not_null": (raw_zone.check_not_null, raw_zone.MISSING_CITY_SQL),
+    "first_observation": (raw_zone.first_observation_query, raw_zone.FIRST_OBSERVATION_SQL),
+    "scan_raw_json": (raw_zone.scan_raw_json, raw_zone.MERGED_SCAN_SQL),
+    "all_list_elements": (raw_zone.all_list_elements, raw_zone.LIST_ELEMENTS_SQL),
+    "weather_alerts": (raw_zone.weather_alerts, raw_zone.ALERTS_SQL),
     "run_slots": (runs.run_slots, runs.RUN_SLOT_CHECK_SQL),
     "slot_keys": (runs.slot_keys, runs.SLOT_GLOBS_SQL),
     "run_gaps": (runs.run_gaps, runs.UNCOLLECTED_HOURS_SQL),
@@ -46,6 +53,8 @@ CASES = {
     "grid_cell_summary": (observations.grid_cell_summary, observations.GRID_CELLS_SQL),
     "observation_dedup": (observations.observation_dedup, observations.REPEATED_OBSERVATIONS_SQL),
     "city_weather_correlations": (observations.city_weather_correlations, observations.HUMIDITY_CORRELATIONS_SQL),
+    "hourly_gap_fill": (observations.hourly_gap_fill, observations.HOURLY_GRID_SQL),
+    "city_coordinate_history": (observations.city_coordinate_history, observations.COORDINATE_PERIODS_SQL),
     "fetch_with_retry": (fetch_log.fetch_with_retry, fetch_log.RETRY_SEQUENCES_SQL),
     "lookup_join": (fetch_log.lookup_join, fetch_log.LOOKUP_PAIRS_SQL),
 }

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.documents import is_rainy
 from zonecast.plans.fetch_log import flatten_observations
 from zonecast.plans.observations import history
+from zonecast.session import checkpoint_root
 from zonecast.sources import tables
 from zonecast.sources.locations import location_lines
 
@@ -58,7 +59,11 @@ def _hour_features(df: DataFrame) -> DataFrame:
 
 def next_hour_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """One-hour-ahead temperature forecasts for pending responses, with persistence for reference."""
-    obs = history(spark, folder).select("city", "collect_timestamp", *MEASURES)
+    checkpoint_root(spark)
+    # The history is read by several joins and the fit; it is one row per
+    # city and hour, so it is materialised once in the shared folder rather
+    # than re-derived from the raw zone by every pass.
+    obs = history(spark, folder).select("city", "collect_timestamp", *MEASURES).checkpoint()
     pending = pending_observations(spark, folder).where(F.col("collect_timestamp").isNotNull())
     kept = pending.groupBy("city", "collect_timestamp").agg(
         F.min_by(F.struct(*MEASURES), F.struct("run_id", "line_id")).alias("_p")
@@ -67,7 +72,7 @@ def next_hour_temperature(spark: SparkSession, folder: str) -> DataFrame:
     known = known.where(F.col("temp").isNotNull())
 
     train = _hour_features(_previous_hour(obs.where(F.col("temp").isNotNull()), known))
-    train = train.withColumn("delta", F.col("temp") - F.col("prev_temp"))
+    train = train.withColumn("delta", F.col("temp") - F.col("prev_temp")).checkpoint()
     test = _hour_features(_previous_hour(kept.where(F.col("temp").isNotNull()), known))
 
     features = [f"prev_{c}" for c in MEASURES]
@@ -98,6 +103,10 @@ def rain_classifier(spark: SparkSession, folder: str, threshold: float = 0.5) ->
         complete = complete & F.col(c).isNotNull()
     train = history(spark, folder).where(complete & F.col("main_weather").isNotNull())
     train = train.select(*[F.col(c).cast("double") for c in RAIN_FEATURES], is_rainy("main_weather").cast("double").alias("label"))
+    # Scaling and every optimiser pass read the training rows; materialise
+    # them once in the shared folder instead of re-deriving them each pass.
+    checkpoint_root(spark)
+    train = train.checkpoint()
     test = flatten_observations(spark, folder).where(complete & F.col("main_weather").isNotNull())
     test = test.select(
         "run_id", "line_id", *[F.col(c).cast("double") for c in RAIN_FEATURES], is_rainy("main_weather").alias("actual")

@@ -468,3 +468,46 @@ SELECT city, n_temp, CASE WHEN n_temp >= 3 AND vh_t > 0 AND vt > 0 THEN c_t END
 FROM s
 """
 )
+
+HOURLY_GRID_SQL = (
+    _HISTORY
+    + """
+, b AS (SELECT city, min(collect_timestamp) AS f, max(collect_timestamp) AS l FROM obs GROUP BY city),
+g AS (SELECT city, unnest(range(f, l + 1, 3600)) AS h FROM b),
+known AS (SELECT city, collect_timestamp, temp FROM obs WHERE temp IS NOT NULL)
+SELECT g.city, g.h AS hour_epoch, o.city IS NOT NULL AS observed, k.temp
+FROM g
+LEFT JOIN obs AS o ON o.city = g.city AND o.collect_timestamp = g.h
+ASOF LEFT JOIN known AS k ON k.city = g.city AND k.collect_timestamp <= g.h
+"""
+)
+
+COORDINATE_PERIODS_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + """
+, objects AS (SELECT object_key, slot_ts, CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT' AS is_doc, body
+             FROM cur),
+docs AS (SELECT object_key, slot_ts, CASE WHEN is_doc THEN json_extract_string(body, '$.city') END AS city,
+                CASE WHEN is_doc THEN json_extract_string(body, '$.latitude') END AS latitude,
+                CASE WHEN is_doc THEN json_extract_string(body, '$.longitude') END AS longitude
+         FROM objects WHERE is_doc),
+marked AS (
+  SELECT city, slot_ts, object_key, latitude, longitude,
+         CASE WHEN row_number() OVER w > 1 AND (lag(latitude) OVER w IS NOT DISTINCT FROM latitude)
+                   AND (lag(longitude) OVER w IS NOT DISTINCT FROM longitude) THEN 0 ELSE 1 END AS starts
+  FROM docs WHERE city IS NOT NULL
+  WINDOW w AS (PARTITION BY city ORDER BY slot_ts, object_key)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY city ORDER BY slot_ts, object_key
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period_no
+  FROM marked),
+periods AS (
+  SELECT city, period_no, min(slot_ts) AS valid_from, any_value(latitude) AS latitude, any_value(longitude) AS longitude
+  FROM numbered GROUP BY city, period_no)
+SELECT city, period_no::INTEGER AS period_no, valid_from, latitude, longitude,
+       lead(valid_from) OVER (PARTITION BY city ORDER BY period_no) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY city ORDER BY period_no) IS NULL AS is_current
+FROM periods
+"""
+)

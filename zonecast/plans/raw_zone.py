@@ -158,16 +158,19 @@ def date_partition(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_observation_query(spark: SparkSession, folder: str) -> DataFrame:
     """First observation of each current document: list size, its time and weather mains."""
-    cur = current(spark, folder).where(is_json_object("body"))
     doc = parse_document("body")
     obs = first_observation(doc)
-    mains = F.transform(obs.getField("weather"), lambda w: w.getField("main"))
+    cur = current(
+        spark,
+        folder,
+        {
+            "is_object": is_json_object("body"),
+            "_n": F.size(doc.getField("list")),
+            "first_dt": obs.getField("dt"),
+            "weather_mains": F.transform(obs.getField("weather"), lambda w: w.getField("main")),
+        },
+    ).where("is_object")
     return cur.select(
-        "object_key",
-        F.size(doc.getField("list")).alias("_n"),
-        obs.getField("dt").alias("first_dt"),
-        mains.alias("weather_mains"),
-    ).select(
         "object_key",
         F.when(F.col("_n") >= 0, F.col("_n")).cast("int").alias("list_size"),
         "first_dt",
@@ -178,18 +181,24 @@ def first_observation_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_raw_json(spark: SparkSession, folder: str) -> DataFrame:
     """All current objects read with one merged schema; bodies that are not objects are corrupt."""
-    cur = current(spark, folder).where(F.col("object_key").endswith(".json"))
     doc = parse_document("body")
     obs = first_observation(doc)
-    return cur.select(
-        "object_key",
-        (~is_json_object("body")).alias("corrupt"),
-        doc.getField("city").alias("city"),
-        doc.getField("latitude").alias("latitude"),
-        doc.getField("longitude").alias("longitude"),
-        F.when(F.size(doc.getField("list")) >= 0, F.size(doc.getField("list"))).cast("int").alias("list_size"),
-        obs.getField("dt").alias("first_dt"),
-        obs.getField("main").getField("temp").alias("first_temp"),
+    size = F.size(doc.getField("list"))
+    cur = current(
+        spark,
+        folder,
+        {
+            "corrupt": ~is_json_object("body"),
+            "city": doc.getField("city"),
+            "latitude": doc.getField("latitude"),
+            "longitude": doc.getField("longitude"),
+            "list_size": F.when(size >= 0, size).cast("int"),
+            "first_dt": obs.getField("dt"),
+            "first_temp": obs.getField("main").getField("temp"),
+        },
+    )
+    return cur.where(F.col("object_key").endswith(".json")).select(
+        "object_key", "corrupt", "city", "latitude", "longitude", "list_size", "first_dt", "first_temp"
     )
 
 
@@ -203,38 +212,64 @@ def latest_slot_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_list_elements(spark: SparkSession, folder: str) -> DataFrame:
-    """Every element of each current document's observation list as a flat row."""
-    cur = current(spark, folder)
+    """Every element of each current document's observation list as a flat row.
+
+    Only the fields the rows keep are taken out of each list element before
+    the last-write shuffle; the list is exploded after it.
+    """
     doc = parse_document("body")
-    docs = cur.select("object_key", doc.alias("doc")).where(F.col("doc").isNotNull())
-    exploded = docs.select("object_key", F.col("doc.city").alias("city"), F.posexplode("doc.list").alias("idx", "obs"))
+    kept = F.transform(
+        doc.getField("list"),
+        lambda o: F.struct(
+            o.getField("dt").alias("dt"),
+            o.getField("main").getField("temp").alias("temp"),
+            o.getField("main").getField("humidity").alias("humidity"),
+            F.get(o.getField("weather"), 0).getField("main").alias("main_weather"),
+        ),
+    )
+    cur = current(spark, folder, {"is_doc": doc.isNotNull(), "city": doc.getField("city"), "obs_list": kept})
+    exploded = cur.where("is_doc").select("object_key", "city", F.posexplode("obs_list").alias("idx", "obs"))
     return exploded.select(
         "object_key",
         F.col("idx").cast("int").alias("idx"),
         "city",
         F.col("obs.dt").alias("dt"),
-        F.col("obs.main.temp").alias("temp"),
-        F.col("obs.main.humidity").alias("humidity"),
-        F.get(F.col("obs.weather"), 0).getField("main").alias("main_weather"),
+        F.col("obs.temp").alias("temp"),
+        F.col("obs.humidity").alias("humidity"),
+        F.col("obs.main_weather").alias("main_weather"),
     )
 
 
 def weather_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per alert carried by a current document, with the size of its text."""
-    cur = current(spark, folder)
+    """One row per alert carried by a current document, with the size of its text.
+
+    Text sizes are measured before the last-write shuffle, so the alert
+    texts themselves never travel through it.
+    """
     doc = parse_document("body")
-    docs = cur.select("object_key", doc.alias("doc")).where(F.col("doc.alerts").isNotNull())
-    exploded = docs.select("object_key", F.col("doc.city").alias("city"), F.posexplode("doc.alerts").alias("idx", "a"))
-    text = F.col("a.text")
-    words = F.when(text.isNotNull(), F.size(F.regexp_extract_all(text, F.lit(r"\S+"), 0)))
+    measured = F.transform(
+        doc.getField("alerts"),
+        lambda a: F.struct(
+            a.getField("issuer").alias("issuer"),
+            a.getField("event").alias("event"),
+            F.char_length(a.getField("text")).cast("bigint").alias("text_chars"),
+            F.when(
+                a.getField("text").isNotNull(), F.size(F.regexp_extract_all(a.getField("text"), F.lit(r"\S+"), 0))
+            ).cast("bigint").alias("words"),
+        ),
+    )
+    cur = current(spark, folder, {"city": doc.getField("city"), "alerts": measured})
+    exploded = cur.where(F.col("alerts").isNotNull()).select(
+        "object_key", "city", F.posexplode("alerts").alias("idx", "a")
+    )
     return exploded.select(
         "object_key",
         F.col("idx").cast("int").alias("idx"),
         "city",
         F.col("a.issuer").alias("issuer"),
         F.col("a.event").alias("event"),
-        F.char_length(text).cast("bigint").alias("text_chars"),
-        words.cast("bigint").alias("words"),
+        F.col("a.text_chars").alias("text_chars"),
+        F.col("a.words").alias("words"),
     )
 
 
@@ -456,3 +491,107 @@ SELECT c.object_key, c.slot_ts, c.landed_at, p.run_id,
 FROM cur c LEFT JOIN p USING (object_key) LEFT JOIN r ON r.run_id = p.run_id
 """
 )
+
+NEWEST_SLOT_SQL = """
+WITH k AS (SELECT DISTINCT object_key, string_split(object_key, '/') AS p FROM raw_objects
+           WHERE starts_with(object_key, 'raw/') AND len(string_split(object_key, '/')) >= 4),
+t AS (SELECT object_key, p[2] AS date, p[3] AS hour, p[4] AS minute,
+             CASE WHEN regexp_full_match(p[2], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(p[2], '0000')
+                       AND regexp_full_match(p[3], '[0-9]{1,2}') AND regexp_full_match(p[4], '[0-9]{1,2}')
+                  THEN try_strptime(p[2] || ' ' || p[3] || ':' || p[4], '%Y-%m-%d %H:%M') END AS ts
+      FROM k),
+best AS (SELECT date, hour, minute FROM t WHERE ts IS NOT NULL ORDER BY ts DESC, object_key LIMIT 1)
+SELECT b.date, b.hour, b.minute FROM (SELECT 1) AS one LEFT JOIN best AS b ON true
+"""
+
+DATE_FOLDER_FORMAT_SQL = """
+WITH v AS (SELECT DISTINCT object_key, string_split(object_key, '/')[2] AS d FROM raw_objects
+           WHERE starts_with(object_key, 'raw/') AND len(string_split(object_key, '/')) >= 4)
+SELECT 'date_format' AS check_name, 'date' AS column_name, count(*) AS observed, count(*) = 0 AS success
+FROM v
+WHERE d IS NOT NULL
+  AND NOT coalesce(regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND NOT starts_with(d, '0000')
+                   AND try_strptime(d, '%Y-%m-%d') IS NOT NULL, false)
+"""
+
+# A body counts as a document only when it is valid JSON whose top level is an object.
+_DOCUMENT_BODY = "CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT'"
+
+MISSING_CITY_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + f"""
+SELECT 'not_null' AS check_name, 'city' AS column_name,
+       count_if(CASE WHEN {_DOCUMENT_BODY} THEN json_extract_string(body, '$.city') END IS NULL) AS observed,
+       observed = 0 AS success
+FROM cur
+"""
+)
+
+FIRST_OBSERVATION_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + f"""
+, docs AS (SELECT object_key, body FROM cur WHERE {_DOCUMENT_BODY}),
+firsts AS (
+  SELECT object_key,
+         CASE WHEN json_type(body, '$.list') = 'ARRAY' THEN json_array_length(body, '$.list')::INTEGER END AS list_size,
+         TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT) AS first_dt,
+         CASE WHEN json_type(body, '$.list[0]') = 'OBJECT' AND json_type(body, '$.list[0].weather') = 'ARRAY'
+              THEN list_transform(CAST(json_extract(body, '$.list[0].weather') AS JSON[]),
+                                  lambda w: json_extract_string(w, '$.main')) END AS weather_mains
+  FROM docs)
+SELECT object_key, list_size, first_dt, weather_mains, weather_mains[1] AS first_main FROM firsts
+"""
+)
+
+MERGED_SCAN_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + f"""
+, docs AS (SELECT object_key, coalesce({_DOCUMENT_BODY}, false) AS is_doc, body FROM cur
+           WHERE ends_with(object_key, '.json'))
+SELECT object_key, NOT is_doc AS corrupt,
+       CASE WHEN is_doc THEN json_extract_string(body, '$.city') END AS city,
+       CASE WHEN is_doc THEN json_extract_string(body, '$.latitude') END AS latitude,
+       CASE WHEN is_doc THEN json_extract_string(body, '$.longitude') END AS longitude,
+       CASE WHEN is_doc AND json_type(body, '$.list') = 'ARRAY' THEN json_array_length(body, '$.list')::INTEGER END
+         AS list_size,
+       CASE WHEN is_doc THEN TRY_CAST(json_extract_string(body, '$.list[0].dt') AS BIGINT) END AS first_dt,
+       CASE WHEN is_doc THEN TRY_CAST(json_extract_string(body, '$.list[0].main.temp') AS DOUBLE) END AS first_temp
+FROM docs
+"""
+)
+
+LIST_ELEMENTS_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + f"""
+, docs AS (SELECT object_key, json_extract_string(body, '$.city') AS city,
+                  CAST(json_extract(body, '$.list') AS JSON[]) AS elements
+           FROM cur WHERE {_DOCUMENT_BODY} AND json_type(body, '$.list') = 'ARRAY'),
+rows AS (SELECT object_key, city, unnest(elements) AS e, unnest(range(len(elements))) AS idx FROM docs)
+SELECT object_key, idx::INTEGER AS idx, city,
+       TRY_CAST(json_extract_string(e, '$.dt') AS BIGINT) AS dt,
+       TRY_CAST(json_extract_string(e, '$.main.temp') AS DOUBLE) AS temp,
+       TRY_CAST(json_extract_string(e, '$.main.humidity') AS BIGINT) AS humidity,
+       json_extract_string(e, '$.weather[0].main') AS main_weather
+FROM rows
+"""
+)
+
+ALERTS_SQL = (
+    "WITH "
+    + versions.CURRENT_OBJECTS_CTE
+    + f"""
+, docs AS (SELECT object_key, json_extract_string(body, '$.city') AS city,
+                  CAST(json_extract(body, '$.alerts') AS JSON[]) AS alerts
+           FROM cur WHERE {_DOCUMENT_BODY} AND json_type(body, '$.alerts') = 'ARRAY'),
+rows AS (SELECT object_key, city, unnest(alerts) AS a, unnest(range(len(alerts))) AS idx FROM docs),
+texts AS (SELECT object_key, idx, city, json_extract_string(a, '$.issuer') AS issuer,
+                 json_extract_string(a, '$.event') AS event, json_extract_string(a, '$.text') AS text FROM rows)
+SELECT object_key, idx::INTEGER AS idx, city, issuer, event, length(text)::BIGINT AS text_chars,
+       CASE WHEN text IS NOT NULL THEN len(regexp_extract_all(text, '\\S+'))::BIGINT END AS words
+FROM texts
+"""
+)

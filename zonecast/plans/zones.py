@@ -11,12 +11,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.documents import BUSINESS_DDL, BUSINESS_NAMES, first_observation, is_json_object, parse_document
+from zonecast.functions.documents import (
+    BUSINESS_DDL,
+    BUSINESS_NAMES,
+    business_columns,
+    first_observation,
+    is_json_object,
+    parse_document,
+)
 from zonecast.functions.slots import RAW_KEY_PATTERN
 from zonecast.operators import business, history
 from zonecast.plans import pipeline
 from zonecast.plans.raw_zone import current, quarantine_reasons
 from zonecast.session import work_dir
+from zonecast.sources import tables
 from zonecast.sinks.zones import write_partitions, write_snapshot
 
 log = logging.getLogger(__name__)
@@ -64,7 +72,8 @@ def land_raw_json(spark: SparkSession, folder: str, slots: int = 3) -> DataFrame
 
 
 def backfill_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return business.business_rows(current(spark, folder))
+    """Business rows of every current object, flattened before the last-write shuffle."""
+    return business.current_business_rows(tables.raw_objects(spark, folder))
 
 
 def snapshot_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +95,19 @@ def partition_discovery(spark: SparkSession, folder: str, slots: int = 3) -> Dat
 
 
 def backfill_business(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten every current object of every slot; bodies that are not objects go to quarantine."""
+    """Flatten every current object of every slot; bodies that are not objects go to quarantine.
+
+    Bodies are flattened where they are read, so the last-write shuffle
+    carries the business columns and an is-object flag, not the JSON text.
+    """
     root = work_dir(spark, "backfill")
-    objects = current(spark, folder)
-    write_snapshot(business.quarantined(objects), f"{root}/quarantine")
-    rows = business.business_rows(objects).select("object_key", "slot_ts", *BUSINESS_NAMES)
+    objects = current(
+        spark,
+        folder,
+        {"is_object": is_json_object("body"), "row": F.struct(*business_columns(parse_document("body")))},
+    )
+    write_snapshot(objects.where(~F.col("is_object")).select("object_key", "landed_at"), f"{root}/quarantine")
+    rows = objects.where("is_object").select("object_key", "slot_ts", "row.*").select("object_key", "slot_ts", *BUSINESS_NAMES)
     write_snapshot(rows, f"{root}/business_history", ["date_partition"])
     schema = "object_key string, slot_ts timestamp, " + BUSINESS_DDL
     return spark.read.schema(schema).parquet(f"{root}/business_history").select("object_key", "slot_ts", *BUSINESS_NAMES)
