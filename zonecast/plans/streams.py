@@ -42,7 +42,8 @@ def replay_and_run(
 def stream_dedup_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw writes copied downstream exactly once, one row per version."""
     root = work_dir(spark, "stream-dedup")
-    raw = tables.raw_objects(spark, folder)
+    # The job reads only these columns, so the replayed log leaves out the bodies.
+    raw = tables.raw_objects(spark, folder).select("version_id", "object_key", "landed_at")
     replay_and_run(spark, raw, "landed_at", root, lambda s: jobs.dedup_objects(s, f"{root}/out", f"{root}/checkpoint"))
     return spark.read.schema("version_id bigint, object_key string, landed_at timestamp").parquet(f"{root}/out")
 
@@ -50,7 +51,7 @@ def stream_dedup_objects(spark: SparkSession, folder: str) -> DataFrame:
 def stream_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per slot: distinct writes and objects, maintained while the raw log streams in."""
     root = work_dir(spark, "stream-slots")
-    raw = tables.raw_objects(spark, folder)
+    raw = tables.raw_objects(spark, folder).select("version_id", "object_key", "landed_at")
     replay_and_run(spark, raw, "landed_at", root, lambda s: jobs.slot_counts(s, f"{root}/out", f"{root}/checkpoint"))
     writes = latest_per_key(spark, f"{root}/out/writes", ["slot_ts"])
     objects = latest_per_key(spark, f"{root}/out/objects", ["slot_ts"])
