@@ -364,32 +364,46 @@ def _fields(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def _typed_paths(v: Column) -> Column:
+    """Distinct (path, json_type) pairs of one document.
+
+    Paths are the top-level fields, and the fields of the first observation
+    as ``list.<field>``, one level deeper (``list.<field>.<sub>``) for
+    object fields other than ``weather``.
+    """
+
+    def entry(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), json_type(value).alias("json_type"))
+
+    def first_field(e: Column) -> Column:
+        name = F.concat(F.lit("list."), e["key"])
+        sub = F.when(e["key"] != "weather", _fields(e["value"]))
+        below = F.transform(F.map_entries(sub), lambda s: entry(F.concat(name, F.lit("."), s["key"]), s["value"]))
+        return F.when(sub.isNull(), F.array(entry(name, e["value"]))).otherwise(below)
+
+    top = F.transform(F.map_entries(_fields(v)), lambda e: entry(e["key"], e["value"]))
+    first = F.flatten(F.transform(F.map_entries(_fields(F.try_variant_get(v, "$.list[0]", "variant"))), first_field))
+    return F.array_distinct(F.concat(top, F.coalesce(first, F.slice(top, 1, 0))))
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per slot day: which top-level and first-observation fields documents carry, by JSON type."""
-    cur = current(spark, folder).where(is_json_object("body"))
-    docs = cur.select(
-        "object_key", F.to_date("slot_ts").alias("day"), F.try_parse_json("body").alias("v")
-    ).where(F.col("v").isNotNull())
-    top = docs.select("object_key", "day", F.explode(_fields(F.col("v"))).alias("path", "value"))
-    first = docs.select(
-        "object_key", "day", F.explode(_fields(F.try_variant_get("v", "$.list[0]", "variant"))).alias("field", "value")
+    """Per slot day: which top-level and first-observation fields documents carry, by JSON type.
+
+    Each write's typed paths are worked out where it is read, so the
+    last-write shuffle carries a short list of paths instead of the body.
+    """
+    raw = tables.raw_objects(spark, folder)
+    parsed = raw.select("object_key", "version_id", "landed_at", "body", F.try_parse_json("body").alias("v"))
+    v = F.col("v")
+    cur = versions.current_objects(
+        parsed, {"is_object": is_json_object("body"), "paths": F.when(v.isNotNull(), _typed_paths(v))}
     )
-    nested = first.select(
-        "object_key",
-        "day",
-        "field",
-        "value",
-        F.when(F.col("field") != "weather", _fields(F.col("value"))).alias("sub"),
+    docs = cur.where(F.col("is_object") & F.col("paths").isNotNull()).select(
+        F.to_date("slot_ts").alias("day"), F.explode("paths").alias("p")
     )
-    leaves = nested.where(F.col("sub").isNull()).select(
-        "object_key", "day", F.concat(F.lit("list."), "field").alias("path"), "value"
+    return docs.groupBy("day", F.col("p.path").alias("path"), F.col("p.json_type").alias("json_type")).agg(
+        F.count("*").alias("documents")
     )
-    subleaves = nested.where(F.col("sub").isNotNull()).select(
-        "object_key", "day", "field", F.explode("sub").alias("subfield", "value")
-    ).select("object_key", "day", F.concat(F.lit("list."), "field", F.lit("."), "subfield").alias("path"), "value")
-    paths = top.unionByName(leaves).unionByName(subleaves)
-    typed = paths.select("object_key", "day", "path", json_type(F.col("value")).alias("json_type")).distinct()
-    return typed.groupBy("day", "path", "json_type").agg(F.count("*").alias("documents"))
 
 
 # Reference SQL (DuckDB, tables registered as views) stating what the
