@@ -10,7 +10,9 @@ so a re-executed batch never publishes rows twice.
   share their ``landed_at``, so deduplication within a watermark on
   ``landed_at`` is exact while keeping state bounded by the delay.
 * ``slot_counts``: writes and distinct objects per slot; two deduplicating
-  aggregations in complete mode (state: one row per slot plus the seen keys).
+  aggregations in complete mode.  Writes are deduplicated within the
+  ``landed_at`` watermark (copies of a write are identical rows), so that state
+  is bounded by the delay; the objects state keeps one row per object.
 * ``latest_per_city``: an arg-max aggregate per city (state: one row per city).
 * ``fetch_failures``: attempts and failures in tumbling UTC hours, update
   mode, after deduplicating logged copies within a watermark.
@@ -45,12 +47,19 @@ def dedup_objects(stream: DataFrame, output: str, checkpoint: str, delay: str =
     return query.format("parquet").option("path", output).start()
 
 
-def slot_counts(stream: DataFrame, output: str, checkpoint: str, **kw) -> tuple[StreamingQuery, StreamingQuery]:
+def slot_counts(
+    stream: DataFrame, output: str, checkpoint: str, delay: str = "1 hour", **kw
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Per slot: distinct writes and distinct objects, as two deduplicating aggregations."""
-    keyed = stream.select("object_key", "version_id", raw_object_slot("object_key").alias("slot_ts")).where(
-        F.col("slot_ts").isNotNull()
+    keyed = stream.select(
+        "object_key", "version_id", "landed_at", raw_object_slot("object_key").alias("slot_ts")
+    ).where(F.col("slot_ts").isNotNull())
+    writes = (
+        keyed.withWatermark("landed_at", delay)
+        .dropDuplicatesWithinWatermark(["version_id"])
+        .groupBy("slot_ts")
+        .agg(F.count("*").alias("writes"))
     )
-    writes = keyed.dropDuplicates(["version_id"]).groupBy("slot_ts").agg(F.count("*").alias("writes"))
     objects = keyed.dropDuplicates(["slot_ts", "object_key"]).groupBy("slot_ts").agg(F.count("*").alias("objects"))
     return (
         _start(writes, "complete", f"{output}/writes", f"{checkpoint}/writes", kw.get("available_now", True)),
