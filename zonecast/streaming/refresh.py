@@ -59,11 +59,13 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     keyed = batch.select("object_key", "version_id", "landed_at", "body", raw_object_slot("object_key").alias("slot_ts"))
     keyed = keyed.where(F.col("slot_ts").isNotNull())
     keyed.write.mode("overwrite").parquet(f"{_log_path(root)}/batch_id={batch_id}")
-    touched = [r[0] for r in keyed.select("slot_ts").distinct().collect()]
-    if not touched:
+    # The batch is read back from its log folder so the source is scanned once.
+    written = spark.read.schema(keyed.schema).parquet(f"{_log_path(root)}/batch_id={batch_id}")
+    touched = written.select("slot_ts").distinct()
+    if touched.limit(1).count() == 0:
         return
     log = spark.read.parquet(_log_path(root)).where(F.col("batch_id") <= batch_id)
-    in_touched = log.where(F.col("slot_ts").isin(touched))
+    in_touched = log.join(touched, "slot_ts", "left_semi")
     current = versions.current_objects(in_touched.drop("slot_ts", "batch_id"))
     outcomes = slot_outcomes(current, lo, hi, n)
     outcomes.write.mode("overwrite").parquet(f"{_status_path(root)}/batch_id={batch_id}")
@@ -71,7 +73,8 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     latest = status.groupBy("slot_ts").agg(F.max_by("passes", "batch_id").alias("passes"))
     target = latest.where("passes").agg(F.max("slot_ts")).first()[0]
     published = _published_slot(spark, root, batch_id)
-    if target is None or (target == published and target not in touched):
+    target_touched = target is not None and touched.where(F.col("slot_ts") == F.lit(target)).limit(1).count() > 0
+    if target is None or (target == published and not target_touched):
         _record_published(spark, root, batch_id, published)
         return
     objects = versions.current_objects(log.where(F.col("slot_ts") == F.lit(target)).drop("slot_ts", "batch_id"))
