@@ -76,8 +76,9 @@ def _encode_slice(texts: pa.Array, tokenizer) -> pa.Array:
         else:
             rows.append(np.concatenate([[len(words)], codes[begin + 1 : offsets[i + 1]]]))
             words.append(first)
-    found = tokenizer.encode_batch(words, add_special_tokens=False)
-    ids = [e.ids for e in found]
+    ids = []
+    for i in range(0, len(words), 50_000):
+        ids += [e.ids for e in tokenizer.encode_batch_fast(words[i : i + 50_000], add_special_tokens=False)]
     lengths = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter((x for e in ids for x in e), np.int32, int(lengths.sum()))
     order = np.concatenate(rows)
@@ -106,7 +107,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(shipped.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for part in slices(batches):
+        # Larger slices repeat fewer distinct words.
+        for part in slices(batches, size=12 << 20):
             texts = pc.fill_null(part.column("text").cast(pa.string()), "")
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), _encode_slice(texts, tokenizer)], ["doc_id", "ids"])
 
