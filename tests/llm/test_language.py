@@ -57,3 +57,12 @@ def test_nothing_labelled(spark):
     labelled = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert [tuple(r) for r in language.identify(docs, labelled).collect()] == [(1, "und", 0.0)]
     assert language.identify(docs.limit(0), labelled).count() == 0
+
+
+def test_rejected_documents_go(spark):
+    rng = random.Random(3)
+    rows = [(i, _text(name, rng, 40), name if i else None, i) for i, name in enumerate(["aa", "bb"] * 20)] + [(90, None, "aa", 1), (91, "12 34", "bb", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
+    got = language.with_language(docs, docs)
+    assert got.schema == docs.schema
+    assert {r.doc_id: r.lang for r in got.collect()} == {i: "ab"[i % 2] * 2 for i in range(40)}

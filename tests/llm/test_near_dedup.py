@@ -34,6 +34,13 @@ def test_signatures_are_unbiased():
             assert (got[i] == got[j]).mean() == pytest.approx(_similarity(bags[i], bags[j]), abs=0.04)
 
 
+def test_signatures_do_not_depend_on_other_texts():
+    texts = ["one two", "a b c d e f a b c d e", *(" ".join(f"w{i * j}" for i in range(400)) for j in range(1, 40))]
+    together = near_dedup.signatures(*near_dedup.shingles(pa.array(texts)), len(texts), 64)
+    for i in (0, 1, 20):
+        assert (near_dedup.signatures(*near_dedup.shingles(pa.array(texts[i : i + 1])), 1, 64)[0] == together[i]).all()
+
+
 def test_shingles_are_counted():
     texts = ["a b c d e a b c d e a b c d e", "x y", "", None, "a b c d e"]
     owner, keys, counts = near_dedup.shingles(pa.array(texts))
@@ -71,3 +78,12 @@ def test_classes_match_brute_force(spark):
 
 def test_no_documents(spark):
     assert near_dedup.near_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_document_of_each_class_stays(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(5, text, "x"), (3, text, "y"), (8, text + " more", "z"), (1, "other", None), (None, text, "n"), (2, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
+    got = near_dedup.one_per_class(docs)
+    assert got.columns == docs.columns
+    assert sorted(r.class_id or "-" for r in got.collect()) == ["-", "e", "n", "y"]

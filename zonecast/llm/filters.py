@@ -46,3 +46,29 @@ def member_filter(ids: DataFrame) -> Broadcast:
     words = np.zeros(BITS // 64, np.int64)
     words[marked.column("word").to_numpy()] = marked.column("bits").to_numpy()
     return ids.sparkSession.sparkContext.broadcast(Members(words.view(np.uint8)))
+
+
+def parted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` as rows whose doc_id may be among ``ids`` and rows whose doc_id is null or surely isn't.
+
+    Only the first part needs a join with ``ids``; the texts of the second stay where they are read.
+    """
+    known = member_filter(ids)
+
+    def part(member: bool) -> DataFrame:
+        def run(batches):
+            for batch in batches:
+                column = batch.column("doc_id")
+                there = column.is_valid().to_numpy(zero_copy_only=False)
+                there &= known.value.contains(column.fill_null(0).to_numpy(zero_copy_only=False))
+                yield batch.filter(pa.array(there == member))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    return part(True), part(False)
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id isn't among ``ids`` (one column); rows without an id stay."""
+    maybe, others = parted(docs, ids)
+    return maybe.join(ids.toDF("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(others)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,6 +165,20 @@ def identify(docs: DataFrame, labelled: DataFrame, chars: int = SAMPLE_CHARS) ->
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, labelled: DataFrame, chars: int = SAMPLE_CHARS) -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with all columns; a null lang becomes the language found."""
+    model = docs.sparkSession.sparkContext.broadcast(Languages(sample_texts(labelled, chars)))
+
+    def run(batches):
+        for part in slices(batches):
+            names = pa.array(model.value.predict(text_of(part.column("text")))[0], pa.string())
+            place = part.schema.get_field_index("lang")
+            filled = pc.coalesce(part.column("lang").cast(pa.string()), names)
+            yield part.set_column(place, "lang", filled).filter(pc.not_equal(names, UNKNOWN))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(modulus: int) -> Column:
     """A document's fold: the CRC-32 of its id's text, modulo ``modulus``."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(modulus))

@@ -13,7 +13,8 @@ and candidates are verified by the exact overlap of their shingles:
 * equal texts are one class from the start, so copies never multiply;
 * in a first step each document is compared with a few leaders of its bands
   only, which joins the large groups;
-* then pairs in a common band that are not in one class yet are compared.
+* then pairs in a common band that are not in one class yet are compared,
+  unless short sketches of their signatures rule out a link.
 
 So all candidate links between different classes are checked, while a group
 of thousands of close copies costs a few comparisons per document.  Only
@@ -28,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm.filters import member_filter
+from zonecast.llm.filters import member_filter, without
 from zonecast.llm.tables import saved
 from zonecast.llm.text import hash_words, join_hashes, mix, slices, split_words, text_of
 from zonecast.operators.components import connected_components
@@ -38,6 +39,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share one of the bands with probability 0.9997.
 BANDS, ROWS = 44, 8
+#: Registers are also kept in four bits each.  Of 352 such registers, texts of similarity 0.8 differ in 66 on
+#: average and in more than 94 with a probability near 1e-4, as rarely as they miss all bands.
+MAX_DIFFERENT = 94
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,14 +80,15 @@ def signatures(owner: np.ndarray, keys: np.ndarray, counts: np.ndarray, rows: in
     time = np.zeros(len(process))
     earliest = np.full((rows, registers), np.inf)
     flat, unit = earliest.ravel(), 2.0**-53
-    steps = 1
+    done, steps, golden = 0, 1, 0x9E3779B97F4A7C15
     while len(seed):
         # The few texts with few shingles need many points; they take them in larger steps.
-        draws = [mix(seed + np.uint64(0x9E3779B97F4A7C15) * np.uint64(k + 1)) for k in range(steps)]
-        seed = draws[-1]
-        bits = np.stack(draws, axis=1)
+        # A point depends on its process and number only, so a signature is the same in any company.
+        bits = np.stack([mix(seed + np.uint64(golden * k % 2**64)) for k in range(done + 1, done + steps + 1)], axis=1)
+        done += steps
         gaps = -np.log(((bits >> np.uint64(11)).astype(float) + 0.5) * unit) / width[:, None]
-        times = time[:, None] + np.cumsum(gaps, axis=1)
+        gaps[:, 0] += time
+        times = np.cumsum(gaps, axis=1)
         other = mix(bits ^ np.uint64(0xD6E8FEB86659FD93))
         register = ((other & np.uint64(0xFFFFFFFF)) * np.uint64(registers) >> np.uint64(32)).astype(np.int64)
         level = low[:, None] + width[:, None] * (other >> np.uint64(32)).astype(float) * 2.0**-32
@@ -98,13 +103,19 @@ def signatures(owner: np.ndarray, keys: np.ndarray, counts: np.ndarray, rows: in
 
 def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """One 64-bit key per band; the rounding hides last-digit differences between machines."""
-    values = signature.astype(np.float32).view(np.uint32).astype(np.uint64).reshape(len(signature), bands, -1)
+    values = signature.astype(np.float32).view(np.uint32).astype(np.uint64).reshape(len(signature), bands, signature.shape[1] // bands)
     keys = np.repeat(np.arange(1, bands + 1, dtype=np.uint64)[None, :], len(signature), axis=0)
     for k in range(values.shape[2]):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
     return keys
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Four bits per register, packed into 64-bit integers."""
+    short = (mix(signature.astype(np.float32).view(np.uint32).astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
+    return np.ascontiguousarray(short[:, ::2] << 4 | short[:, 1::2]).view(np.int64)
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two multisets (sorted keys, counts)."""
     at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
@@ -113,7 +124,7 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(id, content, bands) of every document with a word."""
+    """(id, content, bands, sketch) of every document with a word."""
 
     def run(batches):
         for part in slices(batches):
@@ -123,12 +134,15 @@ def _signed(docs: DataFrame) -> DataFrame:
             for k, seed in enumerate((1, 2)):
                 np.add.at(names[:, k], owner, mix(keys + np.uint64(seed)) * counts.astype(np.uint64))
             filled = np.unique(owner)
-            bands = band_keys(signatures(np.searchsorted(filled, owner), keys, counts, len(filled), BANDS * ROWS))
+            signature = signatures(np.searchsorted(filled, owner), keys, counts, len(filled), BANDS * ROWS)
+            lists = []
+            for values in (band_keys(signature), sketches(signature)):
+                ends = np.arange(len(filled) + 1, dtype=np.int32) * values.shape[1]
+                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64))))
             content = pa.array([n.tobytes() for n in names[filled]], pa.binary())
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(filled)), content, lists], ["id", "content", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(filled)), content, *lists], ["id", "content", "bands", "sketch"])
 
-    return docs.mapInArrow(run, "id long, content binary, bands array<long>")
+    return docs.mapInArrow(run, "id long, content binary, bands array<long>, sketch array<long>")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -190,9 +204,17 @@ def near_classes(docs: DataFrame) -> DataFrame:
     placed = shared.select("band", "id").join(label, "id", "left").select("band", "id", F.coalesce("label", "id").alias("label"))
     # Bands whose members are all in one class have nothing left to compare.
     open_bands = placed.groupBy("band").agg((F.min("label") < F.max("label")).alias("open")).where("open").select("band")
-    placed = saved(placed.join(open_bands, "band", "left_semi"), "open-bands")
-    left, right = placed.toDF("band", "a", "a_label"), placed.toDF("band", "b", "b_label")
-    rest = left.join(right, "band").where("a < b AND a_label <> b_label").select("a", "b")
+    words = BANDS * ROWS // 16
+    sketch = single.select("id", *[F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(words)])
+    placed = saved(placed.join(open_bands, "band", "left_semi").join(sketch, "id"), "open-bands")
+    left, right = placed.alias("l"), placed.alias("r")
+    apart = F.lit(0)
+    for k in range(words):
+        other = F.col(f"l.s{k}").bitwiseXOR(F.col(f"r.s{k}"))
+        half = other.bitwiseOR(F.shiftrightunsigned(other, 1))
+        apart += F.bit_count(half.bitwiseOR(F.shiftrightunsigned(half, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+    alike = (F.col("l.band") == F.col("r.band")) & (F.col("l.id") < F.col("r.id")) & (F.col("l.label") != F.col("r.label")) & (apart <= MAX_DIFFERENT)
+    rest = left.join(right, alike).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     tried = stars.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     more = _verified(rows, rest.distinct().join(tried, ["a", "b"], "left_anti"))
     equal = copies.where("id <> first").toDF("a", "b")
@@ -205,6 +227,12 @@ def near_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_per_class(docs: DataFrame) -> DataFrame:
+    """``docs`` without near-duplicates: of each class the document with the smallest id stays."""
+    classes = near_classes(docs)
+    return without(docs, saved(classes.where("doc_id <> class_id").select("doc_id"), "duplicates"))
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_classes(read_table(spark, folder, "documents"))
