@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from zonecast.functions import slots
-from zonecast.functions.text import slug_stages, slugify, slugify_py
+from zonecast.functions.documents import is_json_object
+from zonecast.functions.text import slug_stages, slugify
 
 
 def test_slug_examples(spark):
@@ -28,17 +30,19 @@ def test_slug_examples(spark):
     df = spark.createDataFrame([(k,) for k in cases], "name string")
     got = {r.name: r.slug for r in df.select("name", slugify("name").alias("slug")).collect()}
     assert got == cases
-    assert all(slugify_py(k) == v for k, v in cases.items())
 
 
-def test_slug_matches_python_over_many_code_points(spark):
+def test_slug_laws_over_many_code_points(spark):
     text = "".join(chr(c) for c in range(0x09, 0x2FF)) + "ḀẠỹ Ａ"
     names = [text[i : i + 17] for i in range(0, len(text), 17)]
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = df.select("name", *slug_stages("name")).collect()
     for row in got:
-        assert row.slug == slugify_py(row.name)
-        assert row.slug == row.kept.lower()
+        assert row.folded.isascii() and len(row.hyphenated) == len(row.folded)
+        assert not re.search(r"\s", row.hyphenated)
+        assert re.fullmatch("[A-Za-z0-9-]*", row.kept) and row.slug == row.kept.lower()
+        plain = "".join(c for c in row.name if c.isascii() and c.isalnum())
+        assert set(plain.lower()) <= set(row.slug)
 
 
 def test_slot_parts_keys_and_previous_hour(spark):
@@ -58,3 +62,11 @@ def test_slot_parts_keys_and_previous_hour(spark):
     assert row.prev == epoch
     assert row.slot == dt.datetime(2024, 3, 5, 7, 0)
     assert row.bad_slot is None and row.no_name is None
+
+
+def test_only_one_complete_json_object_counts(spark):
+    # Made-up bodies, most of them broken on purpose.
+    good = ['{"a":1}', '{}', ' {"a":[1,{"b":null}]}\n']
+    bad = ["{'a':1}", '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1,"a":2}', '{"a":1},{"b":2}', '{"a":1},"y":{}', "[1]", '{"a":1', "", "null", None, '{"a":1}}']
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object("t").alias("ok")).collect()
+    assert [r.t for r in rows if r.ok] == good

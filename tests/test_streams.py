@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 
 from tests.conftest import rows_of
 from tests.test_reference_sql import duckdb_rows
 from zonecast.plans import pipeline, streams
+from zonecast.streaming import jobs, refresh
+from zonecast.streaming.replay import read_file_stream, run_to_end
+from zonecast.streaming.sinks import latest_per_key
 
 CASES = {
     "stream_dedup_objects": (streams.stream_dedup_objects, streams.DISTINCT_VERSIONS_SQL),
@@ -28,3 +34,47 @@ def test_streamed_landing_equals_catch_up(spark, odd):
     caught_up = pipeline.ingest_pending_runs(spark, odd).collect()
     assert len(streamed) > 0
     assert rows_of(streamed) == rows_of(caught_up)
+
+
+def _raw_write(version: int, key: str, landed: str, city: str = "x") -> tuple:
+    # Made-up object bodies for the test.
+    return key, version, dt.datetime.fromisoformat(landed), json.dumps({"city": city, "list": [{"dt": 1_704_067_200}]})
+
+
+def test_rows_that_arrive_late_are_counted_once(spark, tmp_path):
+    schema = "object_key string, version_id long, landed_at timestamp, body string"
+    source, out, state = (str(tmp_path / n) for n in ("in", "out", "state"))
+    key = "raw/2024-01-01/00/00/a.json"
+    batches = [
+        [_raw_write(1, key, "2024-01-09T00:00"), _raw_write(2, key, "2024-01-09T01:00")],
+        [_raw_write(3, key, "2024-01-20T00:00")],
+        [_raw_write(4, key, "2024-01-01T00:00"), _raw_write(1, key, "2024-01-09T00:00")],
+    ]
+    for rows in batches:  # each job starts anew from its checkpoint
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        for query in jobs.slot_counts(read_file_stream(spark, source, schema), f"{out}/counts", f"{state}/counts"):
+            run_to_end(query)
+        run_to_end(jobs.dedup_objects(read_file_stream(spark, source, schema), f"{out}/once", f"{state}/once"))
+    counts = latest_per_key(spark, f"{out}/counts/writes", ["slot_ts"]).collect()
+    assert [r.writes for r in counts] == [4]
+    assert sorted(r.version_id for r in spark.read.parquet(f"{out}/once").collect()) == [1, 2, 3, 4]
+
+
+def test_tables_become_empty_when_the_published_slot_outgrows_its_gate(spark, tmp_path):
+    schema = "object_key string, version_id long, landed_at timestamp, body string"
+    root = str(tmp_path / "zone")
+    write = lambda v, name: _raw_write(v, f"raw/2024-01-01/00/00/{name}.json", "2024-01-01T01:00", name)
+    refresh.refresh_batch(spark, spark.createDataFrame([write(1, "a"), write(2, "b")], schema), 0, root, 1, 100, 2)
+    assert refresh.published_business(spark, root).count() == 2
+    refresh.refresh_batch(spark, spark.createDataFrame([write(3, "c")], schema), 1, root, 1, 100, 2)
+    assert refresh.published_business(spark, root).count() == 0
+
+
+def test_a_second_catch_up_leaves_files_and_logs_as_they_are(spark, odd, tmp_path):
+    root = str(tmp_path / "zone")
+    bodies = lambda: {p: p.read_text() for p in (tmp_path / "zone" / "raw").rglob("*.json")}
+    first = pipeline.ingest_pending_runs(spark, odd, root).collect()
+    files, log = bodies(), pipeline.landing_log(spark, root).count()
+    second = pipeline.ingest_pending_runs(spark, odd, root).collect()
+    assert rows_of(first) == rows_of(second) and len(first) == len(files)
+    assert bodies() == files and pipeline.landing_log(spark, root).count() == log

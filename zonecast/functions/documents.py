@@ -98,13 +98,16 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a complete JSON object, false otherwise (never NULL).
+    """True when the text is exactly one JSON object, false otherwise (never NULL).
 
-    ``json_object_keys`` parses the whole object (a truncated text fails);
-    the closing brace must also end the text, so trailing content fails.
+    The parser stops at the end of the first value, so the text is parsed as
+    the only element of an array: anything after the object is then an error
+    or a second element.  Single quotes and repeated field names are refused.
     """
     t = _col(text)
-    return F.coalesce(F.json_object_keys(t).isNotNull() & t.rlike("\\}\\s*$"), F.lit(False))
+    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    one = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    return F.coalesce(t.rlike("^\\s*\\{") & one, F.lit(False))
 
 
 def parse_document(text: Column | str, schema: T.StructType = DOCUMENT) -> Column:

@@ -92,11 +92,3 @@ def slug_stages(c: Column | str) -> list[Column]:
         F.lower(kept).alias("slug"),
     ]
 
-
-def slugify_py(text: str) -> str:
-    """Plain-Python slug, used to check the Spark expression in tests."""
-    import re
-
-    folded = unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode("ascii")
-    hyphenated = re.sub(r"[\t\n\x0b\x0c\r\x1c-\x1f ]", "-", folded)
-    return re.sub(r"[^A-Za-z0-9-]", "", hyphenated).lower()

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonecast.sources.objects import path_exists
 from zonecast.functions.documents import BUSINESS_COLUMNS, BUSINESS_NAMES
 
 log = logging.getLogger(__name__)
@@ -42,13 +43,6 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history with its bookkeeping columns; ``date_partition`` as text."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
@@ -71,14 +65,14 @@ def merge_into_history(spark: SparkSession, batch: DataFrame, path: str) -> Data
     keyed = batch.where(F.col("city").isNotNull() & F.col("collect_timestamp").isNotNull()).select(
         *HISTORY_SCHEMA.fieldNames()
     )
-    if _path_exists(spark, path):
+    if path_exists(spark, path):
         dates = keyed.select("date_partition").distinct()
         existing = read_history(spark, path).join(dates, "date_partition", "left_semi").select(*HISTORY_SCHEMA.fieldNames())
         merged = _reduce(existing.unionByName(keyed)).checkpoint()
     else:
         merged = _reduce(keyed)
     (
-        merged.repartition("date_partition")
+        merged.hint("rebalance", "date_partition")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date_partition")

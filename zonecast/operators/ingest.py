@@ -69,16 +69,22 @@ def landings(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> Dat
     )
 
 
-def failed_requests(log: DataFrame, locations: DataFrame) -> DataFrame:
-    """Requests that land nothing: attempts used and the last status or error."""
+def failed_requests(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> DataFrame:
+    """Requests that land nothing: attempts used, the last status and the reason.
+
+    An answered request without an object key (no city, no line or no slot)
+    has the reason ``no key``.
+    """
     outcomes = R.request_outcomes(log)
     lines = location_lines(locations).select("line_id", "city")
-    joined = outcomes.join(lines, "line_id", "left")
-    empty_city = F.coalesce(F.col("city") == "", F.lit(True))
-    reason = F.when(~F.col("succeeded"), F.col("last_error")).when(empty_city, F.lit("empty city"))
-    return joined.select("run_id", "line_id", "attempts", "final_status", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    joined = outcomes.join(lines, "line_id", "left").join(run_slots(run_events), "run_id", "left")
+    keyed = F.coalesce((F.col("city") != "") & F.col("slot_epoch").isNotNull(), F.lit(False))
+    silent = F.col("final_status").isNull() & (F.col("last_error") == "not json")
+    error = F.when(silent, "no response").otherwise(F.col("last_error"))
+    reason = F.when(~F.col("succeeded"), error).when(~keyed, "no key")
+    return joined.select(
+        "run_id", "line_id", F.col("attempt_numbers").alias("attempts"), "final_status", reason.alias("reason")
+    ).where("reason IS NOT NULL")
 
 
 def latest_landing(landed: DataFrame) -> DataFrame:

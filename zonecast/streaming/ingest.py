@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.operators import ingest as I
 from zonecast.sinks.objects import write_objects
+from zonecast.sources.objects import path_exists
 
 
 def manifest_path(root: str) -> str:
@@ -24,16 +25,15 @@ def manifest_path(root: str) -> str:
 
 
 def _existing_manifest(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        rows = spark.read.parquet(manifest_path(root))
-    except Exception:
+    if not path_exists(spark, manifest_path(root)):
         return None
-    return rows.where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(manifest_path(root)).where(F.col("batch_id") < batch_id)
 
 
 def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, locations: DataFrame, runs: DataFrame, root: str) -> None:
     """Land the winning objects of one micro-batch of the exchange log."""
-    candidates = I.landings(batch, locations, runs)
+    # One winner per key, so that two runs of a slot never write the same file in one batch.
+    candidates = I.latest_landing(I.landings(batch, locations, runs))
     order = F.struct(*I.LANDING_ORDER)
     previous = _existing_manifest(spark, root, batch_id)
     if previous is not None:

@@ -6,16 +6,16 @@ checkpoint, so a job stopped after any micro-batch resumes where it ended;
 outputs are written per micro-batch with overwrite (``zonecast.streaming.sinks``)
 so a re-executed batch never publishes rows twice.
 
-* ``dedup_objects``: each write (``version_id``) once.  Copies of a write
-  share their ``landed_at``, so deduplication within a watermark on
-  ``landed_at`` is exact while keeping state bounded by the delay.
+* ``dedup_objects``: each write (``version_id``) once.
 * ``slot_counts``: writes and distinct objects per slot; two deduplicating
-  aggregations in complete mode.  Writes are deduplicated within the
-  ``landed_at`` watermark (copies of a write are identical rows), so that state
-  is bounded by the delay; the objects state keeps one row per object.
+  aggregations in complete mode.
 * ``latest_per_city``: an arg-max aggregate per city (state: one row per city).
 * ``fetch_failures``: attempts and failures in tumbling UTC hours, update
-  mode, after deduplicating logged copies within a watermark.
+  mode, after dropping logged copies.
+
+Rows may arrive any time after the event they describe, so no job has a
+lateness limit.  Exact deduplication keeps every id seen: the state grows by
+one short row per write or attempt and never holds a body.
 """
 
 from __future__ import annotations
@@ -38,28 +38,20 @@ def _start(df: DataFrame, mode: str, output: str, checkpoint: str, available_now
     return writer.start()
 
 
-def dedup_objects(stream: DataFrame, output: str, checkpoint: str, delay: str = "1 hour", **kw) -> StreamingQuery:
+def dedup_objects(stream: DataFrame, output: str, checkpoint: str, **kw) -> StreamingQuery:
     """Append every raw write once: one row per ``version_id``."""
-    deduped = stream.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["version_id"])
-    out = deduped.select("version_id", "object_key", "landed_at")
+    out = stream.select("version_id", "object_key", "landed_at").dropDuplicates(["version_id"])
     query = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     query = query.trigger(availableNow=True) if kw.get("available_now", True) else query.trigger(processingTime="1 minute")
     return query.format("parquet").option("path", output).start()
 
 
-def slot_counts(
-    stream: DataFrame, output: str, checkpoint: str, delay: str = "1 hour", **kw
-) -> tuple[StreamingQuery, StreamingQuery]:
+def slot_counts(stream: DataFrame, output: str, checkpoint: str, **kw) -> tuple[StreamingQuery, StreamingQuery]:
     """Per slot: distinct writes and distinct objects, as two deduplicating aggregations."""
     keyed = stream.select(
         "object_key", "version_id", "landed_at", raw_object_slot("object_key").alias("slot_ts")
     ).where(F.col("slot_ts").isNotNull())
-    writes = (
-        keyed.withWatermark("landed_at", delay)
-        .dropDuplicatesWithinWatermark(["version_id"])
-        .groupBy("slot_ts")
-        .agg(F.count("*").alias("writes"))
-    )
+    writes = keyed.dropDuplicates(["version_id"]).groupBy("slot_ts").agg(F.count("*").alias("writes"))
     objects = keyed.dropDuplicates(["slot_ts", "object_key"]).groupBy("slot_ts").agg(F.count("*").alias("objects"))
     return (
         _start(writes, "complete", f"{output}/writes", f"{checkpoint}/writes", kw.get("available_now", True)),
@@ -90,11 +82,12 @@ def latest_per_city(stream: DataFrame, output: str, checkpoint: str, **kw) -> St
     return _start(out, "update", output, checkpoint, kw.get("available_now", True))
 
 
-def fetch_failures(stream: DataFrame, output: str, checkpoint: str, delay: str = "2 hours", **kw) -> StreamingQuery:
+def fetch_failures(stream: DataFrame, output: str, checkpoint: str, **kw) -> StreamingQuery:
     """Attempts and failures per tumbling UTC hour of ``started_at``."""
-    deduped = stream.withWatermark("started_at", delay).dropDuplicatesWithinWatermark(["attempt_id"])
+    flagged = stream.select("attempt_id", "started_at", (~succeeded()).alias("failed"))
+    deduped = flagged.dropDuplicates(["attempt_id"])
     counted = deduped.groupBy(F.window("started_at", "1 hour")).agg(
-        F.count("*").alias("attempts"), F.count_if(~succeeded()).alias("failures")
+        F.count("*").alias("attempts"), F.count_if("failed").alias("failures")
     )
     out = counted.select(F.col("window.start").alias("window_start"), "attempts", "failures")
     return _start(out, "update", output, checkpoint, kw.get("available_now", True))
