@@ -2,8 +2,8 @@
 
 Texts are cut in front of a blank that follows a non-blank character, which is
 always a token boundary of a byte-level tokenizer.  Words repeat a lot, so
-each task keeps a table of the distinct words of the documents at hand,
-encodes every distinct word once and joins the ids back by position.
+each worker keeps a table of the distinct words it has met over all its tasks,
+encodes a word when it is new and joins the ids back by position.
 Decoding joins ids to the byte pieces of the vocabulary.  Documents never
 leave their task: no word occurrence is shuffled.
 
@@ -16,6 +16,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A blank after another white-space character (Unicode White_Space and the separators 1C to 1F).
 _IRREGULAR = "[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
 _CUT = re.compile(r"(?<=\S)(?= )")
+#: A word table that has grown beyond this size starts anew, so workers need no more memory on larger inputs.
+TABLE_BYTES = 96 << 20
 
 
 def _piece_bytes(spec: str) -> list[bytes]:
@@ -48,43 +52,67 @@ def _piece_bytes(spec: str) -> list[bytes]:
     return pieces
 
 
-def _expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of every (start, length), one after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+class WordTable:
+    """The token ids of distinct words, each encoded the first time it is asked for."""
 
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._clear()
+
+    def _clear(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))))
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where ``ids`` has the ids of every word, valid until the next call."""
+        if self.words.nbytes + self.ids.nbytes > TABLE_BYTES:
+            self._clear()
+        places = pc.index_in(words, value_set=self.words)
+        new, before = words.filter(pc.is_null(places)).unique(), len(self.words)
+        coded = [self._encode(new.slice(i, 50_000)) for i in range(0, len(new), 50_000)]
+        self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *coded])
+        return pc.coalesce(places, pc.add(pc.index_in(words, value_set=new), before)).to_numpy(zero_copy_only=False)
 
-def _encode_slice(texts: pa.Array, tokenizer) -> pa.Array:
+
+@lru_cache(maxsize=1)
+def _word_table(spec: str) -> WordTable:
+    """One table for all tasks that a Python worker runs."""
+    return WordTable(spec)
+
+
+def _encode_slice(texts: pa.Array, table: WordTable) -> pa.Array:
     """The ids of every text."""
     parts = pc.split_pattern(texts, " ")
     offsets = parts.offsets.to_numpy().astype(np.int64)
     offsets = offsets - offsets[0]
     coded = parts.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    words = [" " + w for w in coded.dictionary.to_pylist()]
     # A text's first word has no blank before it; texts with irregular white space are cut by rule.
     irregular = pc.match_substring_regex(texts, _IRREGULAR).to_numpy(zero_copy_only=False)
     firsts = parts.flatten().take(pa.array(offsets[:-1])).to_pylist()
-    rows, counts = [], np.diff(offsets)
+    known, bare, rows, counts = len(coded.dictionary), [], [], np.diff(offsets)
     for i, first in enumerate(firsts):
-        begin = offsets[i]
+        own = _CUT.split(texts[i].as_py()) if irregular[i] else [first]
+        rows.append(np.arange(known + len(bare), known + len(bare) + len(own)))
+        bare += own
         if irregular[i]:
-            own = _CUT.split(texts[i].as_py())
-            rows.append(np.arange(len(words), len(words) + len(own)))
             counts[i] = len(own)
-            words += own
         else:
-            rows.append(np.concatenate([[len(words)], codes[begin + 1 : offsets[i + 1]]]))
-            words.append(first)
-    ids = []
-    for i in range(0, len(words), 50_000):
-        ids += [e.ids for e in tokenizer.encode_batch_fast(words[i : i + 50_000], add_special_tokens=False)]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((x for e in ids for x in e), np.int32, int(lengths.sum()))
-    order = np.concatenate(rows)
-    taken = flat[_expand((np.cumsum(lengths) - lengths)[order], lengths[order])]
-    ends = np.concatenate([[0], np.cumsum(lengths[order])])[np.concatenate([[0], np.cumsum(counts)])]
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(taken))
+            rows.append(codes[offsets[i] + 1 : offsets[i + 1]])
+    spaced = pc.binary_join_element_wise(pa.scalar(" "), coded.dictionary, pa.scalar(""))
+    places = table.places(pa.concat_arrays([spaced, pa.array(bare, pa.string())]))
+    taken = table.ids.take(pa.array(places[np.concatenate(rows)]))
+    ends = taken.offsets.to_numpy()[np.concatenate([[0], np.cumsum(counts)])]
+    return pa.ListArray.from_arrays(pa.array(ends), taken.values)
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -101,16 +129,11 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # Larger slices repeat fewer distinct words.
-        for part in slices(batches, size=12 << 20):
+        table = _word_table(shipped.value)
+        # Larger slices look up fewer words.
+        for part in slices(batches, size=8 << 20):
             texts = pc.fill_null(part.column("text").cast(pa.string()), "")
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _encode_slice(texts, tokenizer)], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _encode_slice(texts, table)], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -125,18 +148,17 @@ def decode(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
         shipped = tokens.sparkSession.sparkContext.broadcast(_piece_bytes(f.read()))
 
     def run(batches):
-        pieces = shipped.value
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        starts, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(pieces), np.uint8)
+        pieces = pa.array(shipped.value, pa.binary())
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
                 column = part.column("ids")
                 sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-                ids = column.flatten().to_numpy(zero_copy_only=False)
-                raw = data[_expand(starts[ids], lengths[ids])].tobytes()
-                ends = np.concatenate([[0], np.cumsum(lengths[ids])])[np.concatenate([[0], np.cumsum(sizes)])]
-                texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+                joined = pieces.take(column.flatten())
+                lengths = pc.binary_length(joined).to_numpy(zero_copy_only=False).astype(np.int64)
+                ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
+                raw = memoryview(joined.buffers()[2] or b"")
+                texts = [str(raw[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), column, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
