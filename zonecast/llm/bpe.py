@@ -33,7 +33,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _IRREGULAR = "[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}] "
 _CUT = re.compile(r"(?<=\S)(?= )")
 #: A word table that has grown beyond this size starts anew, so workers need no more memory on larger inputs.
-TABLE_BYTES = 96 << 20
+TABLE_BYTES = 32 << 20
 
 
 def _piece_bytes(spec: str) -> list[bytes]:
@@ -78,7 +78,7 @@ class WordTable:
             self._clear()
         places = pc.index_in(words, value_set=self.words)
         new, before = words.filter(pc.is_null(places)).unique(), len(self.words)
-        coded = [self._encode(new.slice(i, 50_000)) for i in range(0, len(new), 50_000)]
+        coded = [self._encode(new.slice(i, 10_000)) for i in range(0, len(new), 10_000)]
         self.words, self.ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, *coded])
         return pc.coalesce(places, pc.add(pc.index_in(words, value_set=new), before)).to_numpy(zero_copy_only=False)
 
@@ -130,8 +130,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         table = _word_table(shipped.value)
-        # Larger slices look up fewer words.
-        for part in slices(batches, size=8 << 20):
+        for part in slices(batches):
             texts = pc.fill_null(part.column("text").cast(pa.string()), "")
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), _encode_slice(texts, table)], ["doc_id", "ids"])
 
