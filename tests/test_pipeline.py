@@ -103,3 +103,13 @@ def test_failed_requests_have_their_reason(spark):
     assert got == {
         (1, 2): "read timeout", (1, 3): "not json", (1, 4): "http 429", (1, 5): "no key", (1, 9): "no key", (2, 1): "no key", (1, 6): "no response",
     }
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_newest_slot_scan_has_the_current_objects_of_that_slot(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    objects = raw_zone.current(spark, folder).select("object_key", "slot_ts").collect()
+    newest = max(r.slot_ts for r in objects)
+    got = raw_zone.latest_slot_scan(spark, folder).collect()
+    assert sorted(r.object_key for r in got) == sorted(r.object_key for r in objects if r.slot_ts == newest)
+    assert any(r.city is not None and r.first_dt is not None for r in got)

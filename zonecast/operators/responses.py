@@ -39,8 +39,8 @@ def outcome(status: str = "status", error: str = "transport_error", body: str =
 
 def successful_responses(log: DataFrame) -> DataFrame:
     """Per request with a successful attempt: the lowest such attempt and its body."""
-    ok = distinct_attempts(log).where(succeeded())
-    picked = ok.groupBy(*REQUEST_KEY).agg(
+    # Copies of an attempt have the same least row, so they need no shuffle of their own.
+    picked = log.where(succeeded()).groupBy(*REQUEST_KEY).agg(
         F.min_by(F.struct("attempt_id", "attempt", "body"), F.struct("attempt", "attempt_id")).alias("_a")
     )
     return picked.select(*REQUEST_KEY, "_a.attempt_id", "_a.attempt", F.col("_a.body").alias("body"))
@@ -48,7 +48,8 @@ def successful_responses(log: DataFrame) -> DataFrame:
 
 def request_outcomes(log: DataFrame) -> DataFrame:
     """Per request: attempts used, final success, last status and error, time waited."""
-    attempts = distinct_attempts(log).withColumn("_ok", succeeded())
+    needed = ["attempt_id", *REQUEST_KEY, "attempt", "status", "transport_error", "started_at", "elapsed_ms"]
+    attempts = distinct_attempts(log.select(*needed, succeeded().alias("_ok")))
     started_ms = F.unix_millis("started_at")
     grouped = attempts.groupBy(*REQUEST_KEY).agg(
         F.count("*").cast("int").alias("attempts"),

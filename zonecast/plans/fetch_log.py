@@ -30,8 +30,7 @@ def _run_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 def http_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct attempt's outcome, whether its body is JSON and the time it carries."""
-    attempts = R.distinct_attempts(_log(spark, folder))
-    return attempts.select(
+    outcomes = _log(spark, folder).select(
         "attempt_id",
         "run_id",
         "line_id",
@@ -42,6 +41,7 @@ def http_fetch(spark: SparkSession, folder: str) -> DataFrame:
         first_dt("body").alias("first_dt"),
         ((F.col("elapsed_ms") >= TIMEOUT_MS) & F.col("status").isNull()).alias("timed_out"),
     )
+    return R.distinct_attempts(outcomes)
 
 
 def fetch_with_retry(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,8 @@ def fetch_with_retry(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts per UTC day and outcome."""
-    attempts = R.distinct_attempts(_log(spark, folder))
-    return attempts.groupBy(F.to_date("started_at").alias("day"), R.outcome().alias("outcome")).agg(
-        F.count("*").alias("attempts")
-    )
+    outcomes = _log(spark, folder).select("attempt_id", F.to_date("started_at").alias("day"), R.outcome().alias("outcome"))
+    return R.distinct_attempts(outcomes).groupBy("day", "outcome").agg(F.count("*").alias("attempts"))
 
 
 def fetch_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:

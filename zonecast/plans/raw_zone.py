@@ -37,12 +37,11 @@ def key_prefix_filter(spark: SparkSession, folder: str, prefix: str = RAW_PREFIX
 
 def list_raw_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The object listing: key, last modification time and size of the current version."""
-    cur = versions.current_versions(tables.raw_objects(spark, folder))
-    return cur.select(
-        "object_key",
-        F.col("landed_at").alias("last_modified"),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
+    sized = tables.raw_objects(spark, folder).select(
+        "object_key", "version_id", "landed_at", F.octet_length("body").cast("bigint").alias("size_bytes")
     )
+    cur = versions.latest_write(sized, ["object_key"], ["landed_at", "size_bytes"])
+    return cur.select("object_key", F.col("landed_at").alias("last_modified"), "size_bytes")
 
 
 def _raw_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,11 +116,13 @@ def check_completeness(spark: SparkSession, folder: str, n: int = 27) -> DataFra
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Keys written more than once, with repeats, versions and distinct bodies."""
-    raw = tables.raw_objects(spark, folder)
-    per_key = raw.groupBy("object_key").agg(
+    digested = tables.raw_objects(spark, folder).select(
+        "object_key", "version_id", "landed_at", F.sha2(F.col("body").cast("binary"), 256).alias("digest")
+    )
+    per_key = digested.groupBy("object_key").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("version_id").alias("versions"),
-        F.count_distinct("body").alias("distinct_bodies"),
+        F.count_distinct("digest").alias("distinct_bodies"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
     )
@@ -204,11 +205,13 @@ def scan_raw_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_slot_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Current objects of the newest slot only."""
+    raw = tables.raw_objects(spark, folder)
+    slot = raw_object_slot("object_key")
+    # A key names its slot, so older slots are dropped before their bodies are parsed.
+    newest = raw.where(slot == raw.agg(F.max(slot)).scalar())
     doc = parse_document("body")
-    cur = current(spark, folder, {"city": doc.getField("city"), "first_dt": first_observation(doc).getField("dt")})
-    newest = cur.agg(F.max("slot_ts").alias("newest"))
-    picked = cur.join(F.broadcast(newest), cur["slot_ts"] == newest["newest"])
-    return picked.select("object_key", "city", "first_dt")
+    cur = versions.current_objects(newest, {"city": doc.getField("city"), "first_dt": first_observation(doc).getField("dt")})
+    return cur.select("object_key", "city", "first_dt")
 
 
 def all_list_elements(spark: SparkSession, folder: str) -> DataFrame:
