@@ -53,16 +53,35 @@ def test_one_vote_per_term(spark):
 def test_near_search_finds_every_pair(spark):
     rng = random.Random(6)
     base = [rng.getrandbits(128) for _ in range(20)]
-    flipped = [b ^ sum(1 << k for k in rng.sample(range(128), rng.randrange(7))) for b in base for _ in range(8)]
+    flipped = [b ^ sum(1 << k for k in rng.sample(range(128), rng.randrange(25))) for b in base for _ in range(8)]
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     rows = [(signed(b >> 64), signed(b & (2**64 - 1))) for b in base + flipped]
     frame = spark.createDataFrame(rows, "high long, low long")
-    for radius in (0, 3, 4):
+    for radius in (0, 3, 4, 7, 14, 20):
         got = {(r.high, r.low): r.n_near for r in fingerprints.count_near(frame, frame, radius).collect()}
         for b, key in zip(base + flipped, rows):
             assert got[key] == sum((b ^ o).bit_count() <= radius for o in base + flipped)
 
 
+def test_near_copies_are_found(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(20):
+        words = [f"w{rng.randrange(4000)}" for _ in range(200)]
+        copy = list(words)
+        for at in (20, 90, 160):
+            copy[at] = f"new{rng.randrange(4000)}"
+        texts += [" ".join(words), " ".join(copy)]
+    docs = spark.createDataFrame([(20 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.n_near for r in fingerprints.edit_fingerprints(docs).collect()] == [2] * len(texts)
+
+
+def test_a_frequent_word_does_not_decide(spark):
+    texts = [" | ".join(f"{name}{i}" for i in range(60)) + " |" * 20 for name in ("red", "blue")]
+    docs = spark.createDataFrame([(20 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.n_near for r in fingerprints.edit_fingerprints(docs).collect()] == [1, 1]
+
+
 def test_few_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert fingerprints.edit_fingerprints(empty).count() == 0

@@ -1,13 +1,14 @@
 """SimHash fingerprints of whole texts and the search for near ones.
 
-Every word together with its successor is a term; its hash votes on each of
-the 128 bits, once per occurrence, and a bit is set if most terms set it.
-Texts that share many terms agree in most bits.  Two bit counters are packed
-into one 64-bit sum, so the votes of a text are 64 plain sums.
-
-Near fingerprints are found through permuted block tables: fingerprints that
-differ in at most ``radius`` bits agree in one of ``radius + 1`` blocks, so an
-equi-join on each block finds all of them.
+The hash of every distinct word votes on each of the 128 bits, and a bit is
+set if most words set it.  Texts that share many words agree in most bits.  A
+word votes once however often it occurs, so that a frequent separator or
+article can't decide the fingerprint alone.  Two bit counters are packed into
+one 64-bit sum, so the votes of a text are 64 plain sums.
+
+Near fingerprints are found through block tables: of ``BLOCKS`` blocks, one
+has at most ``radius // BLOCKS`` of the differing bits.  Each block is looked up
+with every choice of so many bits flipped, so an equi-join finds all of them.
 """
 
 from __future__ import annotations
@@ -22,15 +23,16 @@ from zonecast.llm.text import SEPARATOR
 from zonecast.sources.tables import read_table
 
 BITS = 128
-RADIUS = 3
+#: Unequal texts that share 80 % of their five-word windows differ in up to 20 bits (median 9), unrelated ones in 30 or more.
+RADIUS = 20
+BLOCKS = 7
 _PAIR = (1 << 32) | 1  # one counter for bit i, one for bit i + 32
 
 
 def terms(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and a hash for every word with its successor; the last word stands alone."""
-    words = texts.select(*keys, F.filter(F.split(text, SEPARATOR), lambda w: w != "").alias("_words"))
-    follow = F.slice("_words", 2, F.greatest(F.size("_words"), F.lit(1)))
-    return words.select(*keys, F.explode_outer(F.zip_with("_words", follow, lambda a, b: F.xxhash64(a, b))).alias("_high"))
+    """``keys`` and a hash for every distinct word."""
+    words = F.array_distinct(F.filter(F.split(text, SEPARATOR), lambda w: w != ""))
+    return texts.select(*keys, F.explode_outer(F.transform(words, lambda w: F.xxhash64(w))).alias("_high"))
 
 
 def vote(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
@@ -65,21 +67,38 @@ def distance(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
 
 
-def _blocks(count: int) -> list[Column]:
-    """``count`` values that together hold all bits of high and low."""
-    edges = [BITS * i // count for i in range(count + 1)]
+def _blocks(high: Column, low: Column) -> list[tuple[Column, int]]:
+    """``BLOCKS`` numbers that together hold all bits of high and low, and their widths."""
+    edges = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
     out = []
     for a, b in zip(edges, edges[1:]):
-        parts = []
-        for name, base in (("low", 0), ("high", 64)):
-            begin, end = max(a, base) - base, min(b, base + 64) - base
-            if begin < end:
-                mask = (1 << (end - begin)) - 1
-                parts.append(F.shiftrightunsigned(name, begin).bitwiseAND(F.lit(mask if mask < 1 << 63 else -1)))
-        out.append(F.struct(*(parts if len(parts) > 1 else [*parts, F.lit(0).cast("long")])))
+        if a >= 64:
+            bits = F.shiftrightunsigned(high, a - 64)
+        elif b <= 64:
+            bits = F.shiftrightunsigned(low, a)
+        else:
+            bits = F.shiftrightunsigned(low, a).bitwiseOR(F.shiftleft(high, 64 - a))
+        out.append((bits.bitwiseAND(F.lit((1 << (b - a)) - 1)), b - a))
     return out
 
 
+def _tables(high: Column, low: Column) -> Column:
+    """One (table, width, block) for each block."""
+    return F.array(*[F.struct(F.lit(i).alias("table"), F.lit(w).alias("width"), b.alias("block")) for i, (b, w) in enumerate(_blocks(high, low))])
+
+
+def _flipped(looked: DataFrame, flips: int) -> DataFrame:
+    """``looked`` (q_high, q_low, table, width, block) with every choice of up to ``flips`` bits of the block flipped."""
+    rows = looked.withColumn("from", F.lit(0))
+    for _ in range(flips):
+        rows = rows.withColumn("at", F.explode(F.sequence("from", "width")))
+        # The bit at the block's width lies outside of it and stands for no flip.
+        bit = lambda at: F.call_function("shiftleft", F.lit(1).cast("long"), F.col(at))
+        rows = rows.withColumn("block", F.col("block").bitwiseXOR(bit("at")).bitwiseAND(bit("width") - 1))
+        rows = rows.withColumn("from", F.least(F.col("at") + 1, F.col("width"))).drop("at")
+    return rows.drop("from", "width")
+
+
 def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
     """(high, low, n_near) for every distinct fingerprint of ``queries`` (high, low).
 
@@ -87,16 +106,19 @@ def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> D
     differs from it in at most ``radius`` bits, equal ones included.  Equal
     fingerprints are counted first, so copies never multiply in the join.
     """
-    tables = F.array(*[F.struct(F.lit(i).alias("table"), b.alias("block")) for i, b in enumerate(_blocks(radius + 1))])
-    stored = prints.groupBy("high", "low").agg(F.count("*").alias("n")).select("high", "low", "n", F.inline(tables))
-    asked = queries.select("high", "low").distinct()
-    looked = asked.select("high", "low", F.inline(tables)).toDF("q_high", "q_low", "table", "block")
-    found = stored.join(looked, ["table", "block"]).where(
-        distance((F.col("high"), F.col("low")), (F.col("q_high"), F.col("q_low"))) <= radius
-    )
-    # A pair that several tables find counts once.
-    pairs = found.groupBy("q_high", "q_low", "high", "low").agg(F.first("n").alias("n"))
-    return pairs.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_near"))
+    flips = radius // BLOCKS
+    tables = _tables(F.col("high"), F.col("low"))
+    stored = prints.groupBy("high", "low").agg(F.count("*").alias("n")).select("high", "low", "n", F.inline(tables)).drop("width")
+    # Each query becomes many rows below, so even a few queries are dealt over all tasks.
+    asked = queries.select("high", "low").distinct().repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "high", "low")
+    looked = _flipped(asked.select(F.col("high").alias("q_high"), F.col("low").alias("q_low"), F.inline(tables)), flips)
+    ours, theirs = (F.col("high"), F.col("low")), (F.col("q_high"), F.col("q_low"))
+    # Several tables may find a pair; it counts in the first one.
+    differing = _blocks(*(a.bitwiseXOR(b) for a, b in zip(ours, theirs)))
+    first = F.coalesce(*[F.when(F.bit_count(bits) <= flips, i) for i, (bits, _) in enumerate(differing)])
+    # The planner takes the flipped rows for as few as the fingerprints they come from and would broadcast them.
+    found = stored.join(looked.hint("merge"), ["table", "block"]).where((distance(ours, theirs) <= radius) & (first == F.col("table")))
+    return found.groupBy(F.col("q_high").alias("high"), F.col("q_low").alias("low")).agg(F.sum("n").alias("n_near"))
 
 
 def with_next(docs: DataFrame, rows_per_range: int = 400, most_ranges: int = 10_000) -> DataFrame:
