@@ -22,5 +22,18 @@ def test_faithful_copies_are_found(spark):
     assert {i: r.notices for i, r in found.items() if r.notices} == {8: ["CC-BY-NC-4.0", "MIT"]}
 
 
+def test_complete_licence_files_are_found(spark):
+    text = licenses.SHORT_LICENCES
+    # The copyright holders are made up for the test.
+    files = {
+        "MIT": "MIT License\n\nCopyright (c) 2021 Some One\n\n" + text["MIT"],
+        "ISC": "ISC License\n\nCopyright (c) 2021, Some One\n\n" + text["ISC"].replace("and/or distribute", "and distribute"),
+        "BSD-2-Clause": "BSD 2-Clause License\n\nCopyright (c) 2021, Some One\nAll rights reserved.\n\n" + text["BSD-2-Clause"],
+        "BSD-3-Clause": "Copyright (c) 2021, Some One\nAll rights reserved.\n\n" + text["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "),
+    }
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(files.values())], "doc_id long, text string")
+    assert [r.license for r in licenses.scan(docs).orderBy("doc_id").collect()] == list(files)
+
+
 def test_no_documents(spark):
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0

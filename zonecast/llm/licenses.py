@@ -9,6 +9,8 @@ a fixed list, so they are broadcast and no text is shuffled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ LICENCE_DIGESTS = {
     "MPL-2.0": "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a",
 }
 
+#: Licences that are also passed on without their appendix.
+WITHOUT_APPENDIX = {"Apache-2.0": "10b2a1ed5a6d251d9ac51dc2ec21676b2ecd06c4992a0d6df932d58850598e23"}
+
 #: Licence texts that are short enough to be stated.
 SHORT_LICENCES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -49,6 +54,55 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS
+"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR
+A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
+PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+}
+
+#: Titles that files put above these texts.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License", "The BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "New BSD License", "Modified BSD License", "BSD License",
+    ],
 }
 
 #: Lines by which a text states its licence.
@@ -87,10 +141,21 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text).cast("binary"), 256)
 
 
-def _known(spark: SparkSession, texts: dict[str, str], digests: dict[str, str]) -> DataFrame:
-    """(digest, name) of the fixed lists: a few dozen rows."""
+def whole_files() -> dict[str, str]:
+    """The short licences as files carry them: with and without title, rights line and numbers, and in both wordings of ISC."""
+    return {
+        "\n".join([title, rights, body]): name
+        for name, text in SHORT_LICENCES.items()
+        for title in ["", *TITLES[name]]
+        for rights in ("", "All rights reserved.")
+        for body in (text, re.sub(r"(?m)^[0-9]\. ", "", text), text.replace("modify, and/or distribute", "modify, and distribute"))
+    }
+
+
+def _known(spark: SparkSession, texts: dict[str, str], digests: list[tuple[str, str]]) -> DataFrame:
+    """(digest, name) of the fixed lists: about a hundred rows."""
     stated = spark.createDataFrame(list(texts.items()), "text string, name string").select(digest(F.col("text")).alias("digest"), "name")
-    return stated.unionByName(spark.createDataFrame([(v, k) for k, v in digests.items()], "digest string, name string"))
+    return stated.unionByName(spark.createDataFrame([(v, k) for k, v in digests], "digest string, name string"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -103,8 +168,8 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    licences = _known(spark, {t: name for name, t in SHORT_LICENCES.items()}, LICENCE_DIGESTS)
-    notices = _known(spark, NOTICES, {})
+    licences = _known(spark, whole_files(), [*LICENCE_DIGESTS.items(), *WITHOUT_APPENDIX.items()]).distinct()
+    notices = _known(spark, NOTICES, [])
     whole = docs.select("doc_id", F.xxhash64(text).alias("content"), digest(text).alias("digest")).join(
         F.broadcast(licences.select("digest", F.col("name").alias("license"))), "digest", "left"
     )
