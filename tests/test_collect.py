@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
+from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 
-from zonecast.plans.collect import collect_slot
-from zonecast.sources.http import fetch_with_retry
+from zonecast.plans.collect import collect_slot, live_collect
+from zonecast.plans.pipeline import failed_request_log
+from zonecast.sources.http import fetch_together, fetch_with_retry
 
 SLOT = 1_700_000_000 - 1_700_000_000 % 3600
 
@@ -81,3 +86,74 @@ def test_collect_slot_fails_when_a_request_exhausts_its_attempts(spark, tmp_path
 
     with pytest.raises(Exception, match="request failed after 3 attempts"):
         collect_slot(spark, places, SLOT, str(tmp_path / "zone"), always_down).collect()
+
+
+def test_only_a_json_object_ends_a_request():
+    replies = iter([(200, "[1]"), (200, '{"a": NaN}'), (200, '{"a": null}')])
+    assert fetch_with_retry("u", lambda u, t: next(replies), sleep=lambda s: None) == (200, '{"a": null}', 3, None)
+
+
+def test_requests_share_their_waits_and_null_urls_are_not_sent():
+    waits, sent = [], []
+
+    def down(url, timeout):
+        sent.append(url)
+        return 500, ""
+
+    outcomes = fetch_together([("a", down), (None, down), ("b", down)], sleep=waits.append)
+    assert sent == ["a", "b"] * 3 and waits == [1.0, 2.0]
+    assert outcomes == [(500, None, 3, "http 500"), (None, None, 0, "no url"), (500, None, 3, "http 500")]
+
+
+def slug(name):
+    text = unicodedata.normalize("NFD", name).encode("ascii", "ignore").decode()
+    return re.sub("[^A-Za-z0-9-]", "", re.sub(r"[\x09-\x0D\x1C-\x20]", "-", text)).lower()
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_live_collect_matches_a_plain_replay(spark, data_root, tmp_path, table_set):
+    folder, root = f"{data_root}/{table_set}", str(tmp_path / "zone")
+    rows = lambda name: spark.read.parquet(f"{folder}/{name}.parquet").collect()
+    replies = {}
+    for r in sorted(rows("endpoint_replies"), key=lambda r: r.reply_id):
+        replies.setdefault((r.url, r.attempt), r)
+    starts = {int(re.search(r"start=(\d+)", url).group(1)) for url, _ in replies}
+    expected, best, bodies = {}, {}, {}
+    for run in rows("run_events"):
+        slot = int(json.loads(run.payload)["date"])
+        for line in data_lines(rows("locations")) if slot in starts else ():
+            url = None
+            if line.latitude is not None and line.longitude is not None:
+                url = f"https://weather.example/history/city?lat={line.latitude}&lon={line.longitude}&type=hour&start={slot}&cnt=1"
+            attempts, status, answer = 0, None, None
+            while url and attempts < 3 and answer is None:
+                attempts += 1
+                reply = replies.get((url, attempts))
+                status = reply.status if reply else None
+                try:
+                    answer = json.loads(reply.body or "") if status == 200 else None
+                except ValueError:
+                    answer = None
+                answer = answer if isinstance(answer, dict) else None
+            key = None
+            if answer is not None and slug(line.name):
+                key = f"raw/{datetime.fromtimestamp(slot, timezone.utc):%Y-%m-%d/%H/%M}/{slug(line.name)}.json"
+                order = (run.run_id, line.list_name, line.line_no, line.line_id)
+                if order > best.get(key, (-1,)):
+                    best[key], bodies[key] = order, answer | {"city": slug(line.name), "latitude": line.latitude, "longitude": line.longitude}
+            first = (answer or {}).get("list") or [{}]
+            expected[run.run_id, line.line_id] = attempts, status, first[0].get("dt"), key
+    winners = {(order[0], order[3]) for order in best.values()}
+    expected = {k: (*v, k in winners) for k, v in expected.items()}
+    result = live_collect(spark, folder, root=root).collect()
+    assert {(r.run_id, r.line_id): tuple(r)[2:] for r in result} == expected and len(result) == len(expected)
+    landed = {}
+    for path in Path(root, "raw").rglob("*.json"):
+        landed[str(path.relative_to(root))] = json.loads(path.read_text())
+    assert landed == bodies
+    failed = {(r.run_id, r.line_id) for r in failed_request_log(spark, root).collect()}
+    assert failed == {k for k, v in expected.items() if v[3] is None}
+
+
+def data_lines(lines):
+    return [line for line in lines if line.line_no > 0]

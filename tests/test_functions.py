@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from zonecast.functions import slots
-from zonecast.functions.documents import is_json_object
+from zonecast.functions.documents import is_json, is_json_object
 from zonecast.functions.text import slug_stages, slugify
 
 
@@ -70,3 +70,15 @@ def test_only_one_complete_json_object_counts(spark):
     bad = ["{'a':1}", '{"a":1}{"b":2}', '{"a":1} x}', '{"a":1,"a":2}', '{"a":1},{"b":2}', '{"a":1},"y":{}', "[1]", '{"a":1', "", "null", None, '{"a":1}}']
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object("t").alias("ok")).collect()
     assert [r.t for r in rows if r.ok] == good
+
+
+def test_json_is_read_to_the_end_of_the_text(spark):
+    objects = ['{"a":1}', ' {"a":[1,{"b":null}]} \n']
+    others = ["[1]", "3", '"x"', "null"]
+    broken = [
+        '{"a":1}] junk', '{"a":1}} junk', '{"a":1} x', '{"d":1}{"b":2}', '{"a":1},[', '{"a":1}],[', '{"a":1},5]', "", " ", None,
+        "{'a':1}", '{"a":', '{"e":1,"e":1}',
+    ]
+    rows = spark.createDataFrame([(t,) for t in objects + others + broken], "t string").select("t", is_json("t"), is_json_object("t")).collect()
+    assert [r[0] for r in rows if r[1]] == objects + others
+    assert [r[0] for r in rows if r[2]] == objects

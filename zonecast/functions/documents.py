@@ -97,17 +97,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is exactly one JSON object, false otherwise (never NULL).
+def is_json(text: Column | str) -> Column:
+    """True when the text is exactly one JSON value, false otherwise (never NULL).
 
     The parser stops at the end of the first value, so the text is parsed as
-    the only element of an array: anything after the object is then an error
-    or a second element.  Single quotes and repeated field names are refused.
+    the first element of an array that goes on with the text's own hash: the
+    hash is found behind it only if the value ends where the text does.
+    Single quotes and repeated field names are refused.
     """
     t = _col(text)
-    alone = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    one = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
-    return F.coalesce(t.rlike("^\\s*\\{") & one, F.lit(False))
+    mark = F.xxhash64(t)
+    parsed = F.try_parse_json(F.concat(F.lit("["), t, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "bigint") == mark, F.lit(False))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object, false otherwise (never NULL); see ``is_json``."""
+    return F.coalesce(_col(text).rlike("^\\s*\\{"), F.lit(False)) & is_json(text)
 
 
 def parse_document(text: Column | str, schema: T.StructType = DOCUMENT) -> Column:

@@ -25,10 +25,9 @@ HISTORY_ORDER = ("slot_ts", "landed_at", "version_id")
 
 def business_rows(current: DataFrame) -> DataFrame:
     """Flatten current objects with a JSON-object body into business columns."""
-    doc = parse_document("body")
-    return current.where(is_json_object("body")).select(
-        *[c for c in OBJECT_IDENTITY if c in current.columns], *business_columns(doc)
-    )
+    identity = [c for c in OBJECT_IDENTITY if c in current.columns]
+    parsed = current.select(*identity, parse_document("body").alias("_doc"))
+    return parsed.where(F.col("_doc").isNotNull()).select(*identity, *business_columns(F.col("_doc")))
 
 
 def current_business_rows(raw_objects: DataFrame) -> DataFrame:
@@ -48,11 +47,13 @@ def current_business_rows(raw_objects: DataFrame) -> DataFrame:
         "version_id",
         "landed_at",
         raw_object_slot("object_key").alias("slot_ts"),
-        is_json_object("body").alias("_is_object"),
-        F.struct(*business_columns(parse_document("body"))).alias("_row"),
+        # A column of its own, so that each body is parsed once for all its fields.
+        parse_document("body").alias("_doc"),
     ).where(F.col("slot_ts").isNotNull())
-    current = latest_write(keyed, ["object_key", "slot_ts"], ["version_id", "landed_at", "_is_object", "_row"])
-    return current.where("_is_object").select(*OBJECT_IDENTITY, "_row.*")
+    row = F.when(F.col("_doc").isNotNull(), F.struct(*business_columns(F.col("_doc"))))
+    flat = keyed.select(*OBJECT_IDENTITY, row.alias("_row"))
+    current = latest_write(flat, ["object_key", "slot_ts"], ["version_id", "landed_at", "_row"])
+    return current.where("_row IS NOT NULL").select(*OBJECT_IDENTITY, "_row.*")
 
 
 def quarantined(current: DataFrame) -> DataFrame:

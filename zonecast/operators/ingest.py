@@ -69,8 +69,8 @@ def landings(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> Dat
     )
 
 
-def failed_requests(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> DataFrame:
-    """Requests that land nothing: attempts used, the last status and the reason.
+def request_reasons(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> DataFrame:
+    """Every request's attempts, last status and the reason why it lands nothing (NULL if it does).
 
     An answered request without an object key (no city, no line or no slot)
     has the reason ``no key``.
@@ -82,9 +82,12 @@ def failed_requests(log: DataFrame, locations: DataFrame, run_events: DataFrame)
     silent = F.col("final_status").isNull() & (F.col("last_error") == "not json")
     error = F.when(silent, "no response").otherwise(F.col("last_error"))
     reason = F.when(~F.col("succeeded"), error).when(~keyed, "no key")
-    return joined.select(
-        "run_id", "line_id", F.col("attempt_numbers").alias("attempts"), "final_status", reason.alias("reason")
-    ).where("reason IS NOT NULL")
+    return joined.select("run_id", "line_id", F.col("attempt_numbers").alias("attempts"), "final_status", reason.alias("reason"))
+
+
+def failed_requests(log: DataFrame, locations: DataFrame, run_events: DataFrame) -> DataFrame:
+    """The requests that land nothing."""
+    return request_reasons(log, locations, run_events).where("reason IS NOT NULL")
 
 
 def latest_landing(landed: DataFrame) -> DataFrame:

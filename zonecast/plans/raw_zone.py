@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.documents import first_observation, is_json_object, parse_document
+from zonecast.functions.documents import first_observation, is_json, is_json_object, parse_document
 from zonecast.functions.slots import DATE_SHAPE, RAW_PREFIX, key_part, raw_object_slot, slot_time
 from zonecast.operators import versions
 from zonecast.operators.asof import asof_join
@@ -310,7 +310,7 @@ def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
     reason = (
         F.when(raw_object_slot("object_key").isNull(), F.lit("bad_key"))
         .when(is_json_object("body"), F.lit(None))
-        .when(F.try_parse_json("body").isNull(), F.lit("not_json"))
+        .when(~is_json("body"), F.lit("not_json"))
         .otherwise(F.lit("not_object"))
     )
     return cur.select("object_key", "version_id", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -2,9 +2,9 @@
 
 Each row's URL is requested from the executors with ``mapInPandas``, one
 transport per task.  An attempt succeeds when the answer is a 200 whose body
-parses as JSON; connection errors, timeouts, any other status and bodies
-that are not JSON are retried, waiting ``waits[i]`` seconds before retry
-``i + 1``.  The result keeps every input column and adds:
+is a JSON object; connection errors, timeouts, any other status and other
+bodies are retried, waiting ``waits[i]`` seconds before retry ``i + 1``.  A
+NULL URL is never sent: it has 0 attempts and the error ``no url``.  The result keeps every input column and adds:
 
 * ``status``: HTTP status of the last attempt (NULL when no answer came);
 * ``body``: the body of the successful attempt, else NULL;
@@ -18,6 +18,10 @@ failed rows with their error instead.
 The credential never enters a plan or a table: the transport appends it when
 it sends a request.  ``parallelism`` bounds how many tasks call the endpoint
 at once.
+
+With ``recorded`` the endpoint is played by a recording: that column holds
+each row's own replies (``zonecast.sources.recording``), which answer the
+same loop in place of a transport.
 """
 
 from __future__ import annotations
@@ -25,11 +29,14 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from zonecast.sources.recording import RecordedReplies
+
 # (url, timeout seconds) -> (status, body text); raises on transport errors.
 Transport = Callable[[str, float], tuple[int, str]]
 
@@ -61,14 +68,53 @@ class UrlTransport:
             return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _is_json(text: str | None) -> bool:
-    if text is None:
-        return False
+def _is_json_object(text: str | None) -> bool:
+    def refuse(token: str):
+        raise ValueError(f"{token} is not JSON")
+
     try:
-        json.loads(text)
+        return isinstance(json.loads(text or "", parse_constant=refuse), dict)
     except ValueError:
         return False
-    return True
+
+
+# (status, body, attempts used, error) of a request.
+Outcome = tuple[int | None, str | None, int, str | None]
+
+
+def fetch_together(
+    requests: Sequence[tuple[str | None, Transport]],
+    timeout: float = 5.0,
+    attempts: int = 3,
+    waits: Sequence[float] = (1.0, 2.0),
+    sleep: Callable[[float], None] = time.sleep,
+) -> list[Outcome]:
+    """The outcomes of several requests (url, transport).
+
+    Each attempt goes through all requests that have no answer yet, and the
+    wait before the next one is shared: it takes as long for a thousand
+    failed requests as for one.
+    """
+    outcomes: list[Outcome] = [(None, None, 0, "no url")] * len(requests)
+    open_requests = [i for i, (url, _) in enumerate(requests) if url is not None]
+    for attempt in range(1, attempts + 1):
+        if attempt > 1 and open_requests:
+            sleep(waits[min(attempt - 2, len(waits) - 1)] if waits else 0.0)
+        failed = []
+        for i in open_requests:
+            url, send = requests[i]
+            try:
+                status, text = send(url, timeout)
+            except Exception as err:
+                outcomes[i] = None, None, attempt, f"{type(err).__name__}: {err}"
+            else:
+                if status == 200 and _is_json_object(text):
+                    outcomes[i] = status, text, attempt, None
+                    continue
+                outcomes[i] = status, None, attempt, "not json" if status == 200 else f"http {status}"
+            failed.append(i)
+        open_requests = failed
+    return outcomes
 
 
 def fetch_with_retry(
@@ -78,22 +124,9 @@ def fetch_with_retry(
     attempts: int = 3,
     waits: Sequence[float] = (1.0, 2.0),
     sleep: Callable[[float], None] = time.sleep,
-) -> tuple[int | None, str | None, int, str | None]:
+) -> Outcome:
     """(status, body, attempts used, error) of one request."""
-    status: int | None = None
-    error: str | None = None
-    for attempt in range(1, attempts + 1):
-        try:
-            status, text = transport(url, timeout)
-        except Exception as err:
-            status, error = None, f"{type(err).__name__}: {err}"
-        else:
-            if status == 200 and _is_json(text):
-                return status, text, attempt, None
-            error = "not json" if status == 200 else f"http {status}"
-        if attempt < attempts:
-            sleep(waits[min(attempt - 1, len(waits) - 1)] if waits else 0.0)
-    return status, None, attempts, error
+    return fetch_together([(url, transport)], timeout, attempts, waits, sleep)[0]
 
 
 def fetch_json(
@@ -106,13 +139,14 @@ def fetch_json(
     on_error: str = "fail",
     parallelism: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    recorded: str | None = None,
 ) -> DataFrame:
     """Request every row's URL; see the module docstring for the added columns."""
     if on_error not in ("fail", "keep"):
         raise ValueError("on_error is 'fail' or 'keep'")
     send = transport or UrlTransport()
     existing = [f for f in df.schema.fields if f.name not in {a.name for a in ADDED_FIELDS}]
-    schema = T.StructType(existing + ADDED_FIELDS)
+    schema = T.StructType([f for f in existing if f.name != recorded] + ADDED_FIELDS)
     source = df.select(*[f.name for f in existing])
     if parallelism:
         source = source.repartition(parallelism)
@@ -120,7 +154,8 @@ def fetch_json(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = [fetch_with_retry(u, send, timeout, attempts, waits, sleep) for u in batch[url_col]]
+            senders = map(RecordedReplies, batch.pop(recorded)) if recorded else repeat(send)
+            results = fetch_together(list(zip(batch[url_col], senders)), timeout, attempts, waits, sleep)
             if on_error == "fail":
                 failed = [(u, r[3]) for u, r in zip(batch[url_col], results) if r[3] is not None]
                 if failed:

@@ -4,6 +4,7 @@
 * ``run_events``: one row per trigger of the hourly collection run.
 * ``raw_objects``: every write of a JSON object into the raw zone.
 * ``fetch_attempts``: the HTTP log of runs whose responses are not landed yet.
+* ``endpoint_replies``: a recording of the HTTP endpoint, one row per reply.
 
 Reads are lazy; Catalyst prunes columns and pushes filters into the scan.
 """
@@ -34,3 +35,7 @@ def raw_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetch_attempts")
+
+
+def endpoint_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "endpoint_replies")
