@@ -1,15 +1,8 @@
-"""Reading a raw zone stored as files: one object per file, named by its key.
-
-``list_keys`` is the object listing (key, modification time, size) and
-``read_objects`` reads whole files as bodies.  Both use Spark's file
-sources, so listing and reading are distributed; keys are file paths
-relative to the zone root.
-"""
+"""Paths in the file system that Spark uses: their full names, whether they exist, and what a pattern matches."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -26,29 +19,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def relative_key(file_path: Column, root_uri: str) -> Column:
-    decoded = F.url_decode(file_path)
-    return F.substring(decoded, len(root_uri) + 2, 1 << 30)
-
-
-def list_keys(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
-    """Every file under ``root`` (or ``root/prefix``): key, last modification, size."""
-    base = f"{root.rstrip('/')}/{prefix}" if prefix else root
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    root_uri = qualified(spark, root)
-    return files.select(
-        relative_key(F.col("path"), root_uri).alias("object_key"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
-def read_objects(spark: SparkSession, root: str, pattern: str = "raw/*/*/*/*.json") -> DataFrame:
-    """Whole files matching ``pattern`` under ``root`` as (object_key, body, landed_at)."""
-    root_uri = qualified(spark, root)
-    files = spark.read.format("text").option("wholetext", "true").load(f"{root.rstrip('/')}/{pattern}")
-    return files.select(
-        relative_key(F.col("_metadata.file_path"), root_uri).alias("object_key"),
-        F.col("value").alias("body"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+def list_folder(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """(path, size) of every file or folder that matches a pattern."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return [(status.getPath().toString(), status.getLen()) for status in found or []]
