@@ -27,6 +27,7 @@ from zonecast.plans.fetch_log import DEFAULT_HISTORY_ENDPOINT
 from zonecast.plans.pipeline import land_newest, report_requests
 from zonecast.session import checkpoint_root, work_dir
 from zonecast.sinks.objects import write_objects
+from zonecast.sinks.zones import saved
 from zonecast.sources.http import Transport, fetch_json
 from zonecast.sources import tables
 from zonecast.sources.locations import location_lines, read_location_csv
@@ -101,11 +102,9 @@ def collect_runs(spark: SparkSession, requests: DataFrame, root: str, **options)
     observation time, the object key and whether its answer was landed.  The
     answers are saved once fetched, so nothing later sends a request again.
     """
-    checkpoint_root(spark)
-    path = work_dir(spark, "answers")
-    fetch_json(requests, "url", on_error="keep", **options).write.parquet(path)
+    fetched = saved(fetch_json(requests, "url", on_error="keep", **options), "answers")
     named = F.col("error").isNull() & (F.col("city") != "")
-    answers = spark.read.parquet(path).select(
+    answers = fetched.select(
         "*", first_dt("body").alias("first_dt"), F.when(named, object_key("slot_epoch", "city")).alias("object_key")
     )
     order = F.struct("run_id", "list_name", "line_no", "line_id")

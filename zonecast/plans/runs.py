@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions import slots as S
+from zonecast.operators.replay import replay_publications
 from zonecast.sources import tables
 
 HOUR = 3600
@@ -71,6 +72,11 @@ def run_slot_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.where(F.col("runs") >= 2)
 
 
+def publication_replay(spark: SparkSession, folder: str, delay_seconds: int = 600, lo: int = 1, hi: int = 7000) -> DataFrame:
+    """Which slot each run would have promoted with what had landed by then, and which one stayed published."""
+    return replay_publications(tables.run_events(spark, folder), tables.raw_objects(spark, folder), delay_seconds, lo, hi)
+
+
 # Reference SQL (DuckDB, tables registered as views) for the queries above.
 RUN_SLOT_CHECK_SQL = """
 WITH r AS (SELECT run_id, triggered_at, TRY_CAST(json_extract_string(payload, '$.date') AS BIGINT) AS e FROM run_events)

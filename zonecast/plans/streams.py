@@ -18,7 +18,7 @@ from zonecast.operators import versions
 from zonecast.session import work_dir
 from zonecast.sources import tables
 from zonecast.streaming import ingest as stream_ingest
-from zonecast.streaming import jobs, refresh
+from zonecast.streaming import jobs, refresh, rollup
 from zonecast.streaming.replay import order_boundaries, read_file_stream, replay_in_order, run_to_end
 from zonecast.streaming.sinks import latest_per_key
 
@@ -105,6 +105,16 @@ def incremental_refresh(spark: SparkSession, folder: str, lo: int = 1, hi: int =
     return refresh.published_business(spark, f"{root}/zone")
 
 
+def business_daily_rollup(spark: SparkSession, folder: str, lo: int = 1, hi: int = 7000, n: int | None = None) -> DataFrame:
+    """Each city's daily extremes over the published slots, kept current while the raw log streams in."""
+    root = work_dir(spark, "rollup")
+    raw = tables.raw_objects(spark, folder)
+    replay_and_run(
+        spark, raw, "landed_at", root, lambda s: rollup.rollup_stream(spark, s, f"{root}/tables", f"{root}/checkpoint", lo, hi, n)
+    )
+    return rollup.read_rollup(spark, f"{root}/tables")
+
+
 # Reference SQL (DuckDB, tables registered as views): the final output of
 # each streaming query once every row has been processed.
 DISTINCT_VERSIONS_SQL = """

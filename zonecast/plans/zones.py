@@ -20,7 +20,7 @@ from zonecast.functions.documents import (
     parse_document,
 )
 from zonecast.functions.slots import RAW_KEY_PATTERN
-from zonecast.operators import business, history
+from zonecast.operators import archive, business, history
 from zonecast.plans import pipeline
 from zonecast.plans.raw_zone import current, quarantine_reasons
 from zonecast.session import work_dir
@@ -122,6 +122,13 @@ def merge_business_history(spark: SparkSession, folder: str, root: str | None =
     return history.history_rows(spark, f"{root}/history")
 
 
+def compact_raw_zone(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Archive the raw objects by slot date and read the archive back; a later run adds what has landed since."""
+    path = path or f"{work_dir(spark, 'archive')}/objects"
+    archive.archive_objects(spark, tables.raw_objects(spark, folder), path)
+    return archive.read_archive(spark, path)
+
+
 def quarantine_corrupt_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Objects that cannot be processed, written apart from the trusted input, with a reason."""
     path = f"{work_dir(spark, 'quarantine')}/quarantine"

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from zonecast.session import work_dir
+
 
 def _balanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
@@ -38,3 +40,10 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into a new folder below the shared checkpoint folder, and read from there."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
