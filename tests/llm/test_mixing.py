@@ -35,6 +35,43 @@ def test_expected_shares_are_the_targets(spark):
     assert max(c.probability for c in cells) == pytest.approx(1)
 
 
+def expected_shares(cells, column):
+    expected = defaultdict(float)
+    for c in cells:
+        expected[c[column]] += c.tokens * c.probability
+    return {k: v / sum(expected.values()) for k, v in expected.items()}
+
+
+def test_one_large_and_many_small_sources_meet_their_targets(spark):
+    rng = random.Random(8)
+    rows = [("large" if i % 5 else f"small-{i % 7500}", "word " * rng.randrange(20, 60) + rng.choice(["", "x@y"]), rng.choice(["en", "en", "fr"])) for i in range(30_000)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string, lang string")
+    cells = mixing.cell_probabilities(docs, 0.5).collect()
+    assert len({c.source for c in cells}) == 1501 and max(c.probability for c in cells) <= 1
+    for column in mixing.MARGINS:
+        tokens = defaultdict(float)
+        for c in cells:
+            tokens[c[column]] += c.tokens
+        raised = {k: v**0.5 for k, v in tokens.items()}
+        shares = expected_shares(cells, column)
+        assert sum(abs(shares[k] - v / sum(raised.values())) for k, v in raised.items()) < 0.011
+    assert expected_shares(cells, "source")["large"] < 0.05
+
+
+def test_a_tiny_source_is_taken_whole_and_does_not_shrink_the_sample(spark):
+    rows = [(i, "word " * 50, "en", "ab"[i % 2]) for i in range(2000)] + [(9000, "word", "en", "tiny")]
+    cells = mixing.cell_probabilities(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 0.5).collect()
+    assert {c.source: c.probability for c in cells} == {"a": pytest.approx(1, abs=0.2), "b": pytest.approx(1, abs=0.2), "tiny": 1}
+
+
+def test_given_targets(spark):
+    _, docs = _docs(spark)
+    wanted = {"en": 0.5, "fr": 0.5, "": 0.0}
+    targets = {"lang": spark.createDataFrame(list(wanted.items()), "lang string, target double")}
+    cells = mixing.cell_probabilities(docs.where("doc_id < 3000"), 1.0, targets).collect()
+    assert expected_shares(cells, "lang") == pytest.approx(wanted, abs=0.005)
+
+
 def test_sample_keeps_rows_whole(spark):
     rows, docs = _docs(spark)
     got = mixing.sample(docs, 0.5)

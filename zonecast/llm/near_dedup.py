@@ -42,6 +42,8 @@ BANDS, ROWS = 44, 8
 #: Registers are also kept in four bits each.  Of 352 such registers, texts of similarity 0.8 differ in 66 on
 #: average and in more than 94 with a probability near 1e-4, as rarely as they miss all bands.
 MAX_DIFFERENT = 94
+#: Text signed at once: a shingle takes some 200 bytes while its points are drawn.
+SIGNED_BYTES = 1 << 20
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,10 +126,10 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(id, content, bands, sketch) of every document with a word."""
+    """(id, content, total, bands, sketch) of every document with a word; ``total`` counts its shingles."""
 
     def run(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=SIGNED_BYTES):
             owner, keys, counts = shingles(part.column("text"))
             # Equal multisets have equal signatures and similarity 1: their sum names the class of exact copies.
             names = np.zeros((part.num_rows, 2), np.uint64)
@@ -140,9 +142,12 @@ def _signed(docs: DataFrame) -> DataFrame:
                 ends = np.arange(len(filled) + 1, dtype=np.int32) * values.shape[1]
                 lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64))))
             content = pa.array([n.tobytes() for n in names[filled]], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(filled)), content, *lists], ["id", "content", "bands", "sketch"])
+            total = pa.array(np.bincount(owner, counts, part.num_rows)[filled].astype(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(pa.array(filled)), content, total, *lists], ["id", "content", "total", "bands", "sketch"]
+            )
 
-    return docs.mapInArrow(run, "id long, content binary, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(run, "id long, content binary, total long, bands array<long>, sketch array<long>")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -205,7 +210,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     # Bands whose members are all in one class have nothing left to compare.
     open_bands = placed.groupBy("band").agg((F.min("label") < F.max("label")).alias("open")).where("open").select("band")
     words = BANDS * ROWS // 16
-    sketch = single.select("id", *[F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(words)])
+    sketch = single.select("id", "total", *[F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(words)])
     placed = saved(placed.join(open_bands, "band", "left_semi").join(sketch, "id"), "open-bands")
     left, right = placed.alias("l"), placed.alias("r")
     apart = F.lit(0)
@@ -214,6 +219,8 @@ def near_classes(docs: DataFrame) -> DataFrame:
         half = other.bitwiseOR(F.shiftrightunsigned(other, 1))
         apart += F.bit_count(half.bitwiseOR(F.shiftrightunsigned(half, 2)).bitwiseAND(F.lit(0x1111111111111111)))
     alike = (F.col("l.band") == F.col("r.band")) & (F.col("l.id") < F.col("r.id")) & (F.col("l.label") != F.col("r.label")) & (apart <= MAX_DIFFERENT)
+    # Texts can't have more in common than the shorter one has.
+    alike &= F.least("l.total", "r.total") >= SIMILARITY * F.greatest("l.total", "r.total") - 1e-6
     rest = left.join(right, alike).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     tried = stars.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     more = _verified(rows, rest.distinct().join(tried, ["a", "b"], "left_anti"))
