@@ -4,12 +4,16 @@
 2. near-duplicates: one document of each class stays;
 3. substring deduplication: passages that an earlier document has are cut out;
 4. mixing: documents are sampled towards the target shares of source, language and topic;
-5. encoding: every text that is left becomes token ids.
+5. encoding: every text that is left becomes token ids, which are decoded again as a check.
 
 Each stage takes the session, the documents its predecessor kept and the
 folder of the input tables.  ``run`` writes every stage's result as Parquet
 below the shared checkpoint folder and reads it back, so a lost executor never
 sends the job back past one stage.
+
+Null and blank texts have no language and go in the first stage.  Repeated
+rows share an id and a text, so they stay or go together.  Other columns stay
+until the last stage.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -39,8 +43,10 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids) of every document."""
-    return bpe.encode(docs, bpe.default_tokenizer()).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
+    """(doc_id, n_tokens, ids, decoded_sha256) of every document; the digest is that of the text the ids spell."""
+    tokenizer = bpe.default_tokenizer()
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
