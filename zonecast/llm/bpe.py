@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -83,10 +83,18 @@ class WordTable:
         return pc.coalesce(places, pc.add(pc.index_in(words, value_set=new), before)).to_numpy(zero_copy_only=False)
 
 
-@lru_cache(maxsize=1)
-def _word_table(spec: str) -> WordTable:
-    """One table for all tasks that a Python worker runs."""
-    return WordTable(spec)
+class SharedTable:
+    """A broadcast tokenizer: its word table serves all tasks that a Python worker runs, and goes with the broadcast."""
+
+    def __init__(self, spec: str):
+        self.spec = spec
+
+    def __reduce__(self):
+        return SharedTable, (self.spec,)
+
+    @cached_property
+    def table(self) -> WordTable:
+        return WordTable(self.spec)
 
 
 def _encode_slice(texts: pa.Array, table: WordTable) -> pa.Array:
@@ -126,10 +134,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = f.read()
     if any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in json.loads(spec)["added_tokens"]):
         raise ValueError("added tokens with white space are not supported")
-    shipped = docs.sparkSession.sparkContext.broadcast(spec)
+    shipped = docs.sparkSession.sparkContext.broadcast(SharedTable(spec))
 
     def run(batches):
-        table = _word_table(shipped.value)
+        table = shipped.value.table
         for part in slices(batches):
             texts = pc.fill_null(part.column("text").cast(pa.string()), "")
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), _encode_slice(texts, table)], ["doc_id", "ids"])

@@ -29,6 +29,8 @@ SAMPLE_CHARS = 60_000
 #: A phrase ends after so many symbols, so that a passage copied from the sample doesn't decide.
 LONGEST_PHRASE = 16
 _OTHER, _BLANK = 0, 1
+#: Text parsed at once; a byte takes some 25 bytes of working memory.
+PARSED_BYTES = 1 << 20
 
 
 def sample_texts(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> dict[str, list[str]]:
@@ -157,7 +159,7 @@ def identify(docs: DataFrame, labelled: DataFrame, chars: int = SAMPLE_CHARS) ->
     model = docs.sparkSession.sparkContext.broadcast(Languages(sample_texts(labelled, chars)))
 
     def run(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=PARSED_BYTES):
             names, score = model.value.predict(text_of(part.column("text")))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
@@ -170,7 +172,7 @@ def with_language(docs: DataFrame, labelled: DataFrame, chars: int = SAMPLE_CHAR
     model = docs.sparkSession.sparkContext.broadcast(Languages(sample_texts(labelled, chars)))
 
     def run(batches):
-        for part in slices(batches):
+        for part in slices(batches, size=PARSED_BYTES):
             names = pa.array(model.value.predict(text_of(part.column("text")))[0], pa.string())
             place = part.schema.get_field_index("lang")
             filled = pc.coalesce(part.column("lang").cast(pa.string()), names)
