@@ -6,12 +6,13 @@ import json
 import os
 import re
 import unicodedata
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
 from zonecast.plans.collect import collect_slot, live_collect
+from zonecast.plans.fetch_log import retry_after_check
 from zonecast.plans.pipeline import failed_request_log
 from zonecast.sources.http import fetch_together, fetch_with_retry
 
@@ -157,3 +158,21 @@ def test_live_collect_matches_a_plain_replay(spark, data_root, tmp_path, table_s
 
 def data_lines(lines):
     return [line for line in lines if line.line_no > 0]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_retry_after_matches_a_plain_walk(spark, data_root, table_set):
+    folder = f"{data_root}/{table_set}"
+    by_url = {}
+    for r in sorted(spark.read.parquet(f"{folder}/endpoint_replies.parquet").collect(), key=lambda r: (r.started_at, r.reply_id)):
+        by_url.setdefault(r.url, []).append(r)
+    expected = set()
+    for rows in by_url.values():
+        for r, following in zip(rows, [*rows[1:], None]):
+            values = [h.value for h in r.headers or [] if h.name.lower() == "retry-after"]
+            if values and re.fullmatch("[0-9]{1,9}", (values[0] or "").strip(" \t")):
+                asked = int(values[0])
+                waited = following and (following.started_at - r.started_at) // timedelta(milliseconds=1) - r.elapsed_ms
+                expected.add((r.reply_id, r.url, r.status, asked, waited, None if waited is None else waited >= 1000 * asked))
+    result = retry_after_check(spark, folder).collect()
+    assert len(result) == len(expected) > 0 and set(map(tuple, result)) == expected

@@ -133,6 +133,21 @@ def request_urls(spark: SparkSession, folder: str, base: str = DEFAULT_HISTORY_E
     return joined.select("run_id", "line_id", url.alias("url"))
 
 
+def retry_after_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies that asked for a pause, and whether the next request of their URL waited that long.
+
+    The pause is the first ``Retry-After`` header, if it is a whole number of
+    seconds.  The wait runs from the end of the exchange to the next start.
+    """
+    replies = tables.endpoint_replies(spark, folder)
+    header = F.get(F.filter("headers", lambda h: F.lower(h["name"]) == "retry-after"), F.lit(0))["value"]
+    asked = F.regexp_extract(header, r"\A[ \t]*([0-9]{1,9})[ \t]*\z", 1).try_cast("bigint")
+    following = F.lead(F.unix_micros("started_at")).over(Window.partitionBy("url").orderBy("started_at", "reply_id"))
+    ended = F.unix_micros("started_at") + F.col("elapsed_ms") * F.lit(1000).cast("bigint")
+    waits = replies.select("reply_id", "url", "status", asked.alias("asked_s"), F.floor((following - ended) / 1000).alias("waited_ms"))
+    return waits.where("asked_s IS NOT NULL").withColumn("honoured", F.col("waited_ms") >= 1000 * F.col("asked_s"))
+
+
 def run_success_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per pending run: requests, successes and the distinct cities that would land."""
     log = _log(spark, folder)

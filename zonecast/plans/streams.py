@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from zonecast.operators import versions
 from zonecast.session import work_dir
 from zonecast.sources import tables
+from zonecast.sources.objects import list_folder
 from zonecast.streaming import ingest as stream_ingest
 from zonecast.streaming import jobs, refresh, rollup
 from zonecast.streaming.replay import order_boundaries, read_file_stream, replay_in_order, run_to_end
@@ -34,7 +35,9 @@ def replay_and_run(
     half = parts // 2
     for first, last in ((0, half), (half, parts)):
         replay_in_order(log, order_col, source, bounds, first, last)
-        started = start(read_file_stream(spark, source, log.schema))
+        # About one micro-batch per range, however many tasks have written it.
+        files = -(-len(list_folder(spark, f"{source}/*.parquet")) // last) or 1
+        started = start(read_file_stream(spark, source, log.schema, files))
         for query in started if isinstance(started, tuple) else (started,):
             run_to_end(query)
 

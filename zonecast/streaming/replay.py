@@ -1,9 +1,9 @@
 """Replaying a stored log as a file stream, and running a query to the end.
 
-``replay_in_order`` appends a table to a folder as a sequence of files, one
-per range of an ordering column, each written after the previous one, so
-a file stream source with ``maxFilesPerTrigger=1`` reads the ranges in
-order (the source orders files by modification time).  It is how a
+``replay_in_order`` appends a table to a folder range by range of an ordering
+column.  The tasks that read the table write the files of a range, and each
+range is written after the previous one, so a file stream source reads the
+ranges in order (it orders files by modification time).  It is how a
 historical log is fed to a streaming job for a backfill, or split in two to
 check that a job resumes from its checkpoint.
 """
@@ -41,12 +41,12 @@ def replay_in_order(
             cond = cond & (o <= hi)
         if i == 0:
             cond = cond | F.col(order_col).isNull()
-        df.where(cond).coalesce(1).write.mode("append").parquet(folder)
+        df.where(cond).write.mode("append").parquet(folder)
 
 
-def read_file_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """A stream over the files of ``folder``, one file per micro-batch, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def read_file_stream(spark: SparkSession, folder: str, schema, files: int = 1) -> DataFrame:
+    """A stream over the files of ``folder``, so many per micro-batch, oldest first."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(folder)
 
 
 def run_to_end(query: StreamingQuery) -> None:
