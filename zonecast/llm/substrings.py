@@ -12,16 +12,21 @@ that occurs twice are looked at again, and there all windows around the
 anchors are compared exactly as far as their 64-bit hashes tell.
 
 Equal texts are told by their digest before that; later copies go as a whole.
+
+Some passages are in a large part of all documents.  Each task therefore sorts
+its hashes in blocks first: only the first place of a hash in a block has to
+meet those of other blocks, and the later places are spread over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonecast.llm.filters import member_filter, parted
@@ -32,6 +37,47 @@ from zonecast.sources.tables import read_table
 SIZE = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = SIZE - PERIOD + 1
+#: Hashes that a task sorts at once, 20 bytes each.
+BLOCK = 500_000
+PLACES = "key long, id long, at int, later boolean, copied boolean"
+
+
+def _places(parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The distinct (key, id, at) of ``parts``, sorted in blocks.
+
+    ``later`` marks all but the first place of a key in its block, ``copied`` all places of a key with several.
+    """
+
+    def block(held):
+        key, owner, at = (np.concatenate(column) for column in zip(*held))
+        order = np.lexsort((at, owner, key))
+        key, owner, at = key[order], owner[order], at[order]
+        first = np.concatenate([[True], key[1:] != key[:-1]])
+        new = first | np.concatenate([[True], (owner[1:] != owner[:-1]) | (at[1:] != at[:-1])])
+        key, owner, at, first = key[new], owner[new], at[new], first[new]
+        copied = ~(first & np.append(first[1:], True))
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(owner), pa.array(at.astype(np.int32)), pa.array(~first), pa.array(copied)],
+            ["key", "id", "at", "later", "copied"],
+        )
+        for begin in range(0, batch.num_rows, 50_000):
+            yield batch.slice(begin, 50_000)
+
+    held, rows = [], 0
+    for part in parts:
+        if len(part[0]):
+            held.append(part)
+            rows += len(part[0])
+        if rows >= BLOCK:
+            yield from block(held)
+            held, rows = [], 0
+    if held:
+        yield from block(held)
+
+
+def _same_key() -> WindowSpec:
+    """The places of a key that are first in their block; the later ones are spread by their ids."""
+    return Window.partitionBy("key", F.when(F.col("later"), F.col("id")))
 
 
 def _content(words: list[bytes]) -> tuple[bytes, int]:
@@ -54,10 +100,10 @@ def _summaries(docs: DataFrame) -> DataFrame:
 
 
 def _anchors(docs: DataFrame) -> DataFrame:
-    """(anchor, content, at): the hash of every run of ANCHOR words that starts on the cover."""
+    """The places of every run of ANCHOR words that starts on the cover; the id is the text's short name."""
     covered = np.isin(np.arange(PERIOD), COVER)
 
-    def run(batches):
+    def places(batches):
         for part in slices(batches):
             words, offsets = split_words(part.column("text"))
             content = np.array([_content(t.encode().split())[1] for t in text_of(part.column("text"))], np.int64)
@@ -65,20 +111,16 @@ def _anchors(docs: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(part.num_rows), np.diff(offsets))[: len(runs)]
             at = np.arange(len(runs)) - offsets[owner]
             here = covered[at % PERIOD] & (np.arange(len(runs)) + ANCHOR <= offsets[owner + 1])
-            columns = [pa.array(runs[here].view(np.int64)), pa.array(content[owner[here]]), pa.array(at[here].astype(np.int32))]
-            batch = pa.RecordBatch.from_arrays(columns, ["anchor", "content", "at"])
-            for begin in range(0, batch.num_rows, 50_000):
-                yield batch.slice(begin, 50_000)
+            yield runs[here], content[owner[here]], at[here]
 
-    return docs.select("text").mapInArrow(run, "anchor long, content long, at int")
+    return docs.select("text").mapInArrow(lambda batches: _places(places(batches)), PLACES)
 
 
 def _touched(docs: DataFrame, summaries: DataFrame) -> DataFrame:
     """(doc_id, packed, spots): the first copies of texts with repeated anchors, and where those are."""
-    same = Window.partitionBy("anchor")
-    spot = F.xxhash64("content", "at")
+    spot = F.xxhash64("id", "at")
     repeated = _anchors(docs).withColumn("spot", spot).select(
-        "content", "at", (F.min("spot").over(same) < F.max("spot").over(same)).alias("again")
+        F.col("id").alias("content"), "at", (F.col("copied") | (F.min("spot").over(_same_key()) < F.max("spot").over(_same_key()))).alias("again")
     ).where("again")
     spots = repeated.groupBy("content").agg(F.collect_set("at").alias("spots"))
     first = summaries.groupBy("content").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL")
@@ -99,7 +141,7 @@ def _touched(docs: DataFrame, summaries: DataFrame) -> DataFrame:
 def _repeated_starts(touched: DataFrame) -> DataFrame:
     """(doc_id, starts): where repeated windows start."""
 
-    def run(batches):
+    def places(batches):
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
@@ -114,14 +156,14 @@ def _repeated_starts(touched: DataFrame) -> DataFrame:
                 np.add.at(near, place + 1, -1)
                 text = np.repeat(np.arange(part.num_rows), np.diff(offsets))[: len(runs)]
                 here = np.flatnonzero((np.cumsum(near)[: len(runs)] > 0) & (np.arange(len(runs)) + SIZE <= offsets[text + 1]))
-                ids = part.column("doc_id").take(pa.array(text[here]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs[here].view(np.int64)), ids, pa.array((here - offsets[text[here]]).astype(np.int32))], ["window", "doc_id", "at"]
-                )
-
-    windows = touched.mapInArrow(run, "window long, doc_id long, at int")
-    order = F.dense_rank().over(Window.partitionBy("window").orderBy("doc_id", "at"))
-    return windows.select("doc_id", "at", order.alias("nth")).where("nth > 1").groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+                yield runs[here], part.column("doc_id").to_numpy(zero_copy_only=False)[text[here]], here - offsets[text[here]]
+
+    windows = touched.mapInArrow(lambda batches: _places(places(batches)), PLACES)
+    order = F.dense_rank().over(_same_key().orderBy("id", "at"))
+    return (
+        windows.select(F.col("id").alias("doc_id"), "at", "later", order.alias("nth")).where("later OR nth > 1")
+        .groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
+    )
 
 
 def shortened(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
