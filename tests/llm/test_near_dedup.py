@@ -48,6 +48,26 @@ def test_shingles_are_counted():
         assert sorted(counts[owner == i]) == sorted(_bag(t).values())
 
 
+def test_parities_never_exceed_the_difference():
+    rng = random.Random(13)
+    texts = ["", None, "one", "again " * 500]
+    for size in (8, 60, 400, 3000):
+        base = [f"w{rng.randrange(size)}" for _ in range(size)]
+        for changes in (0, 1, 5, size // 4):
+            copy = list(base)
+            for _ in range(changes):
+                copy[rng.randrange(size)] = "new"
+            texts.append(" ".join(copy))
+    bits = near_dedup.parities(*near_dedup.shingles(pa.array(texts)), len(texts)).view(np.uint64)
+    bags = [_bag(t) for t in texts]
+    for i in range(len(texts)):
+        for j in range(i):
+            difference = sum(((bags[i] - bags[j]) + (bags[j] - bags[i])).values())
+            found = int(np.bitwise_count(bits[i] ^ bits[j]).sum())
+            assert found <= difference
+            assert found >= 0.8 * difference or difference > 200
+
+
 def test_classes_match_brute_force(spark):
     rng = random.Random(12)
     words = [f"w{i}" for i in range(3000)]

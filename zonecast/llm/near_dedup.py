@@ -14,7 +14,8 @@ and candidates are verified by the exact overlap of their shingles:
 * in a first step each document is compared with a few leaders of its bands
   only, which joins the large groups;
 * then pairs in a common band that are not in one class yet are compared,
-  unless short sketches of their signatures rule out a link.
+  unless short sketches of their signatures or the parities of their shingle
+  counts rule out a link.
 
 So all candidate links between different classes are checked, while a group
 of thousands of close copies costs a few comparisons per document.  Only
@@ -42,6 +43,8 @@ BANDS, ROWS = 44, 8
 #: Registers are also kept in four bits each.  Of 352 such registers, texts of similarity 0.8 differ in 66 on
 #: average and in more than 94 with a probability near 1e-4, as rarely as they miss all bands.
 MAX_DIFFERENT = 94
+#: Shingles are dealt over this many bits; a bit tells whether a text has an odd number of them there.
+PARITY_BITS = 1024
 #: Text signed at once: a shingle takes some 200 bytes while its points are drawn.
 SIGNED_BYTES = 1 << 20
 
@@ -118,6 +121,20 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(short[:, ::2] << 4 | short[:, 1::2]).view(np.int64)
 
 
+def parities(owner: np.ndarray, keys: np.ndarray, counts: np.ndarray, rows: int) -> np.ndarray:
+    """For every text, PARITY_BITS bits in 64-bit integers.
+
+    Each shingle that one text has more often than another flips one bit, so
+    two texts never differ in more bits than in shingles.
+    """
+    words = PARITY_BITS // 64
+    bits = np.zeros(rows * words, np.uint64)
+    odd = counts % 2 == 1
+    place = mix(keys[odd]) % np.uint64(PARITY_BITS)
+    np.bitwise_xor.at(bits, owner[odd] * words + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return bits.reshape(rows, words).view(np.int64)
+
+
 def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two multisets (sorted keys, counts)."""
     at = np.minimum(np.searchsorted(b[0], a[0]), len(b[0]) - 1)
@@ -126,7 +143,7 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(id, content, total, bands, sketch) of every document with a word; ``total`` counts its shingles."""
+    """(id, content, total, bands, sketch, parity) of every document with a word; ``total`` counts its shingles."""
 
     def run(batches):
         for part in slices(batches, size=SIGNED_BYTES):
@@ -136,18 +153,20 @@ def _signed(docs: DataFrame) -> DataFrame:
             for k, seed in enumerate((1, 2)):
                 np.add.at(names[:, k], owner, mix(keys + np.uint64(seed)) * counts.astype(np.uint64))
             filled = np.unique(owner)
-            signature = signatures(np.searchsorted(filled, owner), keys, counts, len(filled), BANDS * ROWS)
+            nth = np.searchsorted(filled, owner)
+            signature = signatures(nth, keys, counts, len(filled), BANDS * ROWS)
             lists = []
-            for values in (band_keys(signature), sketches(signature)):
+            for values in (band_keys(signature), sketches(signature), parities(nth, keys, counts, len(filled))):
                 ends = np.arange(len(filled) + 1, dtype=np.int32) * values.shape[1]
                 lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64))))
             content = pa.array([n.tobytes() for n in names[filled]], pa.binary())
             total = pa.array(np.bincount(owner, counts, part.num_rows)[filled].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(filled)), content, total, *lists], ["id", "content", "total", "bands", "sketch"]
+                [part.column("id").take(pa.array(filled)), content, total, *lists],
+                ["id", "content", "total", "bands", "sketch", "parity"],
             )
 
-    return docs.mapInArrow(run, "id long, content binary, total long, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(run, "id long, content binary, total long, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -210,7 +229,10 @@ def near_classes(docs: DataFrame) -> DataFrame:
     # Bands whose members are all in one class have nothing left to compare.
     open_bands = placed.groupBy("band").agg((F.min("label") < F.max("label")).alias("open")).where("open").select("band")
     words = BANDS * ROWS // 16
-    sketch = single.select("id", "total", *[F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(words)])
+    sketch = single.select(
+        "id", "total", *[F.get("sketch", F.lit(k)).alias(f"s{k}") for k in range(words)],
+        *[F.get("parity", F.lit(k)).alias(f"p{k}") for k in range(PARITY_BITS // 64)],
+    )
     placed = saved(placed.join(open_bands, "band", "left_semi").join(sketch, "id"), "open-bands")
     left, right = placed.alias("l"), placed.alias("r")
     apart = F.lit(0)
@@ -221,6 +243,9 @@ def near_classes(docs: DataFrame) -> DataFrame:
     alike = (F.col("l.band") == F.col("r.band")) & (F.col("l.id") < F.col("r.id")) & (F.col("l.label") != F.col("r.label")) & (apart <= MAX_DIFFERENT)
     # Texts can't have more in common than the shorter one has.
     alike &= F.least("l.total", "r.total") >= SIMILARITY * F.greatest("l.total", "r.total") - 1e-6
+    # Similarity s needs a difference of at most (1 - s) / (1 + s) of all shingles of both.
+    odd = sum((F.bit_count(F.col(f"l.p{k}").bitwiseXOR(F.col(f"r.p{k}"))) for k in range(PARITY_BITS // 64)), F.lit(0))
+    alike &= odd * (1 + SIMILARITY) <= (F.col("l.total") + F.col("r.total")) * (1 - SIMILARITY) + 1e-6
     rest = left.join(right, alike).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
     tried = stars.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     more = _verified(rows, rest.distinct().join(tried, ["a", "b"], "left_anti"))
