@@ -103,16 +103,17 @@ def city_weather_correlations(spark: SparkSession, folder: str) -> DataFrame:
         hy = F.when(both, F.col(y).cast("double"))
         return [
             F.count_if(both).alias(f"n_{label}"),
-            F.corr(hx, hy).alias(f"_c_{label}"),
-            F.var_pop(hx).alias(f"_vx_{label}"),
-            F.var_pop(hy).alias(f"_vy_{label}"),
+            F.covar_pop(hx, hy).alias(f"_c_{label}"),
+            F.stddev_pop(hx).alias(f"_sx_{label}"),
+            F.stddev_pop(hy).alias(f"_sy_{label}"),
         ]
 
     stats = obs.groupBy("city").agg(*paired("humidity", "temp", "temp"), *paired("humidity", "clouds", "clouds"))
 
     def guarded(label: str):
-        ok = (F.col(f"n_{label}") >= 3) & (F.col(f"_vx_{label}") > 0) & (F.col(f"_vy_{label}") > 0)
-        return F.when(ok, F.col(f"_c_{label}"))
+        # F.corr raises for a city whose values never change.
+        spread = F.when(F.col(f"n_{label}") >= 3, F.col(f"_sx_{label}") * F.col(f"_sy_{label}"))
+        return F.try_divide(f"_c_{label}", spread)
 
     return stats.select(
         "city",
