@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
@@ -37,6 +38,16 @@ def test_phrase_counts_match_a_plain_parse():
     assert got.round().astype(int).tolist() == [[_parse(t, known[n][0]) for n in sorted(known)] for t in texts]
 
 
+def test_workers_hold_few_bytes_per_letter_and_state():
+    rng = random.Random(3)
+    letters = [chr(0x4E00 + i) for i in range(200)]
+    text = "".join(rng.choice(letters) for _ in range(5000))
+    model = language.Languages({"aa": [text]})
+    codes, offsets = model.encode([text[100:300]])
+    assert model.phrases(codes, offsets)[0, 0] == (200 // language.LONGEST_PHRASE + 1) / 200
+    assert len(pickle.dumps(model)) - model.symbols.nbytes < len(text) * len(letters)
+
+
 def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(2)
     rows = [(i, _text(name, rng, 40), name) for i, name in enumerate(["aa", "bb"] * 40)]

@@ -54,7 +54,11 @@ def sample_texts(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> dict[str, li
 
 
 class Languages:
-    """Suffix automata of several languages in one transition table."""
+    """Suffix automata of several languages.
+
+    Most states have a single transition: ``symbol`` and ``next`` hold one for
+    every state.  ``table`` has rows only for states with more, which begin at ``row``.
+    """
 
     def __init__(self, texts: dict[str, list[str]]):
         self.names = sorted(texts)
@@ -65,14 +69,23 @@ class Languages:
         for i, c in enumerate(letters):
             self.symbols[ord(c)] = i + 2
         self.width = len(letters) + 2
-        tables, self.roots, base = [np.zeros((1, self.width), np.int32)], [], 1
+        none = np.zeros(1, np.int32)
+        tables, rows, symbols, nexts = [np.zeros((1, self.width), np.int32)], [none], [none.astype(self.symbols.dtype)], [none]
+        self.roots, base, used = [], 1, 1
         for name in self.names:
             codes, _ = self.encode([plain[name]])
             table = _suffix_automaton(codes.tolist(), self.width)
             self.roots.append(base)
-            tables.append(np.where(table > 0, table + base, 0).astype(np.int32))
-            base += len(table)
-        self.table = np.concatenate(tables).ravel()
+            table[table > 0] += base
+            first = table.argmax(axis=1)
+            symbols.append(first.astype(self.symbols.dtype))
+            nexts.append(table[np.arange(len(table)), first])
+            several = np.count_nonzero(table, axis=1) > 1
+            tables.append(table[several])
+            rows.append(np.where(several, np.cumsum(several) - 1 + used, 0).astype(np.int32))
+            base, used = base + len(table), used + len(tables[-1])
+        self.table, self.row = np.concatenate(tables).ravel(), np.concatenate(rows).astype(np.int64) * self.width
+        self.symbol, self.next = np.concatenate(symbols), np.concatenate(nexts)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of the lower-cased texts, runs of non-letters as one blank, and the texts' offsets."""
@@ -84,20 +97,26 @@ class Languages:
         before = np.concatenate([[0], np.cumsum(kept)])
         return codes[kept], before[ends]
 
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The state after a symbol; 0 where there is none."""
+        other = self.table.take(self.row.take(state) + symbol)
+        return np.where(self.symbol.take(state) == symbol, self.next.take(state), other)
+
     def phrases(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases per symbol of every text (rows) for every language (columns)."""
         starts, sizes, owner = segments(offsets)
         roots = np.array(self.roots, np.int64)[:, None]
         state = np.repeat(roots, len(starts), axis=1)
+        fresh = self.follow(roots, np.arange(self.width))
+        fresh = np.where(fresh > 0, fresh, roots)
         cuts, length = np.zeros(state.shape, np.int32), np.zeros(state.shape, np.int8)
         for n, at in steps(starts, sizes):
             symbol = codes[at].astype(np.int64)
-            to = self.table[state[:, :n] * self.width + symbol]
-            fresh = self.table[roots * self.width + symbol]
+            to = self.follow(state[:, :n], symbol)
             ended = (to == 0) | (length[:, :n] == LONGEST_PHRASE)
             cuts[:, :n] += ended
             length[:, :n] = np.where(ended, 1, length[:, :n] + 1)
-            state[:, :n] = np.where(ended, np.where(fresh > 0, fresh, roots), to)
+            state[:, :n] = np.where(ended, fresh.take(symbol, axis=1), to)
         total = np.stack([np.bincount(owner, c, len(offsets) - 1) for c in cuts], axis=1)
         return (total + 1) / np.maximum(np.diff(offsets), 1)[:, None]
 

@@ -29,6 +29,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         cuts = np.flatnonzero(np.diff(ends // size)) + 1
         for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+        # Arrow keeps what is freed for later use, also in a worker that only waits for its next task.
+        pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
