@@ -78,6 +78,13 @@ def test_proximity_regions_made_up_points(spark):
     assert sorted((r.city, r.region, r.region_size) for r in got) == brute_regions(pts, 25.0)
 
 
+def test_no_join_passes_cities_through_the_driver(spark):
+    cities = _frame(spark, made_up_cities())
+    for result in (geo.near_pairs(cities, 25.0), geo.proximity_regions(cities, 25.0), geo.nearest_neighbors(cities, 3)):
+        result.collect()
+        assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_plans_match_brute_force(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"

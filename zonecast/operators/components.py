@@ -4,8 +4,9 @@ Each round maps every node to the smallest node among itself and its
 neighbours and contracts the links accordingly.  Only local minima survive a
 round, so at least half of the linked nodes disappear each time and the loop
 ends after a logarithmic number of rounds, when no link is left.  Links and
-labels stay distributed; each round is cut with a checkpoint so that a lost
-executor costs one round at most.
+labels stay distributed, also in the joins, which would otherwise send a table
+through the driver in every round.  Each round is cut with a checkpoint so that
+a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = both.groupBy(F.col("a").alias("v")).agg(F.least(F.col("v"), F.min("b")).alias("to")).checkpoint()
         labels = (
-            labels.join(step, F.col("label") == F.col("v"), "left")
+            labels.join(step.hint("merge"), F.col("label") == F.col("v"), "left")
             .select("node", F.coalesce("to", "label").alias("label"))
             .checkpoint()
         )
         first, second = step.toDF("a", "a_to"), step.toDF("b", "b_to")
         links = (
-            links.join(first, "a").join(second, "b").where("a_to <> b_to")
+            links.join(first.hint("merge"), "a").join(second.hint("merge"), "b").where("a_to <> b_to")
             .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
             .distinct()
             .checkpoint()

@@ -10,10 +10,13 @@ constant factor more than the true near pairs, whatever the density.
   k-th candidate is nearer than the distance from the city to the boundary
   of its 27-cube block (nothing outside can be nearer).  Unsettled cities
   move on to coarser cubes; the last level is one cube holding the sphere.
-* ``proximity_regions`` links cities within a radius and labels connected
-  components by min-label propagation with pointer jumping, which needs a
-  number of rounds logarithmic in the component diameter; labels are
-  checkpointed so the lineage stays short.
+* ``proximity_regions`` links every city to the first one in its cube, whose
+  diagonal is shorter than the radius, and cubes with cities within the radius
+  of each other.  So a dense area gives few links.  Regions are the connected
+  components of the links.
+
+Joins are merge joins: broadcasts would pass the cities through the driver
+again at every step.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.geo import EARTH_RADIUS_KM, haversine_km
+from zonecast.operators.components import connected_components
 
 # Cube edges (as chord lengths on the unit sphere) tried from fine to coarse
 # for neighbour search; the last holds the whole sphere in one cube.
@@ -81,7 +85,7 @@ def _block_neighbors(query: DataFrame, points: DataFrame, h: float) -> DataFrame
         F.col("cy").alias("by"),
         F.col("cz").alias("bz"),
     )
-    return q.join(p, ["bx", "by", "bz"]).where(F.col("city") != F.col("neighbor"))
+    return q.join(p.hint("merge"), ["bx", "by", "bz"]).where(F.col("city") != F.col("neighbor"))
 
 
 def _safe_chord(h: float) -> Column:
@@ -123,9 +127,9 @@ def nearest_neighbors(cities: DataFrame, k: int = 3) -> DataFrame:
         safe_km = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.col("safe") / 2))
         kth = ranked.where(F.col("rank") == k).select(
             "city", (F.col("distance_km") < safe_km - 1e-9).alias("ok")
-        ).where("ok")
-        settled.append(ranked.join(kth.select("city"), "city", "left_semi").select("city", "rank", "neighbor", "distance_km"))
-        pending = pending.join(kth.select("city"), "city", "left_anti").checkpoint()
+        ).where("ok").select("city").hint("merge")
+        settled.append(ranked.join(kth, "city", "left_semi").select("city", "rank", "neighbor", "distance_km"))
+        pending = pending.join(kth, "city", "left_anti").checkpoint()
         if pending.limit(1).count() == 0:
             break
     out = settled[0]
@@ -143,30 +147,13 @@ def near_pairs(cities: DataFrame, radius_km: float) -> DataFrame:
     return pairs.where(dist <= radius_km).select(F.col("city").alias("a"), F.col("neighbor").alias("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, label) with label the smallest node of its component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``a``, ``b`` (undirected).
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        stepped = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def proximity_regions(cities: DataFrame, radius_km: float = 25.0) -> DataFrame:
     """(city, region, region_size): components of cities linked within ``radius_km``."""
-    nodes = cities.select(F.col("city").alias("node"))
-    labels = connected_components(nodes, near_pairs(cities, radius_km))
+    points = _cells(with_vectors(cities), chord_for_km(radius_km) / 2).checkpoint()
+    cube = ["cx", "cy", "cz"]
+    first = points.groupBy(cube).agg(F.min("city").alias("first"))
+    grouped = points.join(first.hint("merge"), cube).checkpoint()
+    between = near_pairs(grouped.select(F.col("first").alias("city"), "lat", "lon"), radius_km)
+    labels = connected_components(grouped.select(F.col("city").alias("a"), F.col("first").alias("b")).unionByName(between))
     sizes = labels.groupBy("label").agg(F.count("*").alias("region_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("city"), F.col("label").alias("region"), "region_size")
+    return labels.join(sizes.hint("merge"), "label").select(F.col("node").alias("city"), F.col("label").alias("region"), "region_size")
