@@ -45,7 +45,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decoded_sha256) of every document; the digest is that of the text the ids spell."""
     tokenizer = bpe.default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # Written in between, as tasks that encode and decode in one go hold two Python workers each.
+    decoded = bpe.decode(saved(bpe.encode(docs, tokenizer), "ids"), tokenizer)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 

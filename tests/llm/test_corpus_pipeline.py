@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from zonecast.llm.tables import saved
 
@@ -27,3 +30,23 @@ def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", ["identify languages", "drop near-duplicates", "cut repeated passages", "encode texts"])
+def test_long_texts_reach_workers_in_small_batches(spark, name):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    few = spark.createDataFrame([(1, "one short text", "en", "web", 14)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert dict(corpus_pipeline.STAGES)[name](spark, few, "").count() == 1
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    long = spark.range(0, 3000, 1, 1).selectExpr("id", "repeat('words ', 2000) AS text")
+    got = [r.size for r in long.mapInArrow(sizes, "size long").collect()]
+    assert sum(got) > 36_000_000 and max(got) < 5_000_000
+
+
+def test_tasks_that_decode_hold_one_worker(spark, odd):
+    coded = corpus_pipeline.encode_texts(spark, spark.read.parquet(f"{odd}/documents.parquet"), odd)
+    assert coded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1

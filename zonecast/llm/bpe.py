@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.text import slices
+from zonecast.session import use_small_batches
 from zonecast.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -134,6 +135,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = f.read()
     if any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in json.loads(spec)["added_tokens"]):
         raise ValueError("added tokens with white space are not supported")
+    use_small_batches(docs.sparkSession)
     shipped = docs.sparkSession.sparkContext.broadcast(SharedTable(spec))
 
     def run(batches):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.text import mix
+from zonecast.session import use_small_batches
 
 #: Bits of the filter: 4 MB.
 BITS = 1 << 25
@@ -53,6 +54,7 @@ def parted(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Only the first part needs a join with ``ids``; the texts of the second stay where they are read.
     """
+    use_small_batches(docs.sparkSession)
     known = member_filter(ids)
 
     def part(member: bool) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.automata import segments, steps
 from zonecast.llm.text import slices, text_of
+from zonecast.session import use_small_batches
 from zonecast.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -188,6 +189,7 @@ def identify(docs: DataFrame, labelled: DataFrame, chars: int = SAMPLE_CHARS) ->
 
 def with_language(docs: DataFrame, labelled: DataFrame, chars: int = SAMPLE_CHARS) -> DataFrame:
     """The rows of ``docs`` whose language can be told, with all columns; a null lang becomes the language found."""
+    use_small_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(Languages(sample_texts(labelled, chars)))
 
     def run(batches):

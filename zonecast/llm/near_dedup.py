@@ -34,6 +34,7 @@ from zonecast.llm.filters import member_filter, without
 from zonecast.llm.tables import saved
 from zonecast.llm.text import hash_words, join_hashes, mix, slices, split_words, text_of
 from zonecast.operators.components import connected_components
+from zonecast.session import use_small_batches
 from zonecast.sources.tables import read_table
 
 SHINGLE = 5
@@ -210,6 +211,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     are classes of their own.  Rows without an id are left out.  Repeated ids
     should carry the same text; the class then counts them once.
     """
+    use_small_batches(docs.sparkSession)
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
     signed = saved(_signed(rows), "signatures")
     first = signed.groupBy("content").agg(F.min("id").alias("first"))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from zonecast.llm.filters import member_filter, parted
 from zonecast.llm.tables import saved
 from zonecast.llm.text import hash_words, join_hashes, slices, split_words, text_of
+from zonecast.session import use_small_batches
 from zonecast.sources.tables import read_table
 
 SIZE = 20
@@ -179,6 +180,7 @@ def shortened(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Null texts have no words.  Rows without an id are neither compared nor
     changed.  Rows that repeat an id should repeat its text and count once.
     """
+    use_small_batches(docs.sparkSession)
     summaries = saved(_summaries(docs), "summaries")
     first = summaries.groupBy("content").agg(F.min("doc_id").alias("first"))
     copy = F.coalesce((F.col("n_words") >= SIZE) & (F.col("doc_id") > F.col("first")), F.lit(False))
